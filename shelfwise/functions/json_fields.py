@@ -75,22 +75,63 @@ def nonempty_string(x: Column) -> Column:
     return F.when(s != "", s)
 
 
-def string_or_integer_text(x: Column) -> Column:
-    """A string as is; an integer that fits 64 bits in decimal; booleans as True/False."""
-    return (
-        F.when(is_string(x), as_string(x))
-        .when(is_integer(x), F.try_variant_get(x, "$", "bigint").cast("string"))
-        .when(is_boolean(x), F.when(F.try_variant_get(x, "$", "boolean"), "True").otherwise("False"))
-    )
-
-
 def _path(p: str) -> str:
     return "$." + p
 
 
-def record_id_key(v: Column) -> Column:
+class Leaves:
+    """Access to the record's values at fixed key paths.
+
+    By default each access builds ``try_variant_get`` on ``v``. :func:`leaf_columns` instead
+    materializes every fixed-path value and its JSON type as columns of an earlier projection,
+    so the rules below refer to them rather than repeating the lookups in every branch.
+    """
+
+    def __init__(self, v: Column | None = None, materialized: bool = False):
+        self.v = v
+        self.materialized = materialized
+
+    def val(self, path: str) -> Column:
+        return F.col(leaf_name(path)) if self.materialized else get(self.v, _path(path))
+
+    def typ(self, path: str) -> Column:
+        return F.col(type_name(path)) if self.materialized else jtype(self.val(path))
+
+
+def leaf_name(path: str) -> str:
+    return "_j_" + path.replace(".", "__")
+
+
+def type_name(path: str) -> str:
+    return "_t_" + path.replace(".", "__")
+
+
+LEAF_PATHS = (
+    *ID_KEYS, "title", "status", "attributes.status", *LAST_CHAPTER_PATHS,
+    *YEAR_KEYS, *("attributes." + k for k in YEAR_KEYS), "tags", "attributes.tags",
+    "updatedAt", "attributes.updatedAt",
+)
+
+
+def leaf_columns(v: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Two projections: the VARIANT at every fixed path, then the JSON type of each."""
+    vals = {leaf_name(p): get(v, _path(p)) for p in LEAF_PATHS}
+    types = {type_name(p): jtype(F.col(leaf_name(p))) for p in LEAF_PATHS}
+    return vals, types
+
+
+def _typed_text(x: Column, t: Column) -> Column:
+    """String as is, integer within 64 bits in decimal, booleans as True/False; else null."""
+    return (
+        F.when(t == "STRING", as_string(x))
+        .when(t.isin(*_INT_TYPES), F.try_variant_get(x, "$", "bigint").cast("string"))
+        .when(t == "BOOLEAN", F.when(F.try_variant_get(x, "$", "boolean"), "True").otherwise("False"))
+    )
+
+
+def record_id_key(r: Leaves) -> Column:
     """Id from the first top-level id key holding a string or an integer; null if none."""
-    return F.coalesce(*[string_or_integer_text(get(v, _path(k))) for k in ID_KEYS])
+    return F.coalesce(*[_typed_text(r.val(k), r.typ(k)) for k in ID_KEYS])
 
 
 def _map_title(vmap: Column, doc_keys: Column) -> Column:
@@ -101,23 +142,29 @@ def _map_title(vmap: Column, doc_keys: Column) -> Column:
     return F.when(vmap.isNotNull(), F.coalesce(*preferred, as_string(first_string)))
 
 
-def title(v: Column, doc: Column) -> Column:
-    top = get(v, "$.title")
-    top_map = F.try_variant_get(v, "$.title", "map<string,variant>")
-    attr_map = F.try_variant_get(v, "$.attributes.title", "map<string,variant>")
+def title_maps(v: Column) -> dict[str, Column]:
+    return {"_title_map": F.try_variant_get(v, "$.title", "map<string,variant>"),
+            "_attr_title_map": F.try_variant_get(v, "$.attributes.title", "map<string,variant>")}
+
+
+def title(r: Leaves, doc: Column, top_map: Column, attr_map: Column) -> Column:
     return F.coalesce(
-        string_value(top),
+        F.when(r.typ("title") == "STRING", as_string(r.val("title"))),
         _map_title(top_map, F.map_keys(doc["title"])),
         _map_title(attr_map, F.map_keys(doc["attributes"]["title"])),
     )
 
 
-def status(v: Column) -> Column:
-    return F.coalesce(string_value(get(v, "$.status")), string_value(get(v, "$.attributes.status")))
+def _str_at(r: Leaves, path: str) -> Column:
+    return F.when(r.typ(path) == "STRING", as_string(r.val(path)))
 
 
-def last_chapter(v: Column) -> Column:
-    return F.coalesce(*[string_or_integer_text(get(v, _path(p))) for p in LAST_CHAPTER_PATHS])
+def status(r: Leaves) -> Column:
+    return F.coalesce(_str_at(r, "status"), _str_at(r, "attributes.status"))
+
+
+def last_chapter(r: Leaves) -> Column:
+    return F.coalesce(*[_typed_text(r.val(p), r.typ(p)) for p in LAST_CHAPTER_PATHS])
 
 
 def _int_from_text(s: Column) -> Column:
@@ -126,44 +173,53 @@ def _int_from_text(s: Column) -> Column:
     return F.when(digits != "", trimmed.try_cast("bigint"))
 
 
-def _year_candidate(v: Column, key: str) -> tuple[Column, Column]:
-    top = get(v, _path(key))
-    chosen = F.when(top.isNotNull(), top).otherwise(get(v, _path("attributes." + key)))
+def _year_candidate(r: Leaves, key: str) -> tuple[Column, Column]:
+    top_present = r.val(key).isNotNull()
+    chosen = F.when(top_present, r.val(key)).otherwise(r.val("attributes." + key))
+    t = F.when(top_present, r.typ(key)).otherwise(r.typ("attributes." + key))
     value = (
-        F.when(is_integer(chosen), F.try_variant_get(chosen, "$", "bigint"))
-        .when(is_boolean(chosen), F.when(F.try_variant_get(chosen, "$", "boolean"), 1).otherwise(0).cast("bigint"))
-        .when(is_string(chosen), _int_from_text(as_string(chosen)))
+        F.when(t.isin(*_INT_TYPES), F.try_variant_get(chosen, "$", "bigint"))
+        .when(t == "BOOLEAN", F.when(F.try_variant_get(chosen, "$", "boolean"), 1).otherwise(0).cast("bigint"))
+        .when(t == "STRING", _int_from_text(as_string(chosen)))
     )
-    decides = is_integer(chosen) | is_boolean(chosen) | is_string(chosen)
+    decides = t.isin(*_INT_TYPES, "BOOLEAN", "STRING")
     return F.coalesce(decides, F.lit(False)), value
 
 
-def year(v: Column) -> Column:
+def year_source(r: Leaves) -> Column:
+    """The key path that decides the year (before parsing), or null when none does."""
+    expr = None
+    for key in YEAR_KEYS:
+        decides, _ = _year_candidate(r, key)
+        path = F.when(r.val(key).isNotNull(), F.lit(key)).otherwise(F.lit("attributes." + key))
+        expr = F.when(decides, path) if expr is None else expr.when(decides, path)
+    return expr
+
+
+def year(r: Leaves) -> Column:
     """Year with key shadowing: a string that does not parse ends the search with null."""
     expr = None
     for key in YEAR_KEYS:
-        decides, value = _year_candidate(v, key)
+        decides, value = _year_candidate(r, key)
         expr = F.when(decides, value) if expr is None else expr.when(decides, value)
     raw = expr
     return F.when(raw.between(YEAR_MIN, YEAR_MAX), raw.cast("int"))
 
 
-def year_source_present(v: Column) -> Column:
+def year_source_present(r: Leaves) -> Column:
     """True when year or publishYear holds a non-null value at top level or under attributes."""
     checks = []
     for key in YEAR_KEYS:
         for p in (key, "attributes." + key):
-            x = get(v, _path(p))
-            checks.append(x.isNotNull() & (jtype(x) != "VOID"))
+            checks.append(r.val(p).isNotNull() & (r.typ(p) != "VOID"))
     out = checks[0]
     for c in checks[1:]:
         out = out | c
     return F.coalesce(out, F.lit(False))
 
 
-def _is_falsy(x: Column) -> Column:
+def is_falsy(x: Column, t: Column) -> Column:
     """Python truthiness of a JSON value: missing, null, '', 0, false, [] and {} are false."""
-    t = jtype(x)
     return (
         x.isNull()
         | (t == "VOID")
@@ -187,26 +243,20 @@ def _tag_name(e: Column, text: Column) -> Column:
     return F.when(obj, F.when(is_string(name), as_string(name)).otherwise(from_map))
 
 
-def tag_list(v: Column, doc: Column) -> Column:
+def tag_list(r: Leaves, doc: Column) -> Column:
     """Tag names in written order, repeats kept, empty names dropped; null if not an array."""
-    top = get(v, "$.tags")
-    use_attr = _is_falsy(top)
-    chosen = F.when(use_attr, get(v, "$.attributes.tags")).otherwise(top)
+    top = r.val("tags")
+    use_attr = is_falsy(top, r.typ("tags"))
+    chosen = F.when(use_attr, r.val("attributes.tags")).otherwise(top)
     texts = F.when(use_attr, doc["attributes"]["tags"]).otherwise(doc["tags"])
     elements = F.try_variant_get(chosen, "$", "array<variant>")
     names = F.transform(elements, lambda e, i: _tag_name(e, F.try_element_at(texts, i + 1)))
     return F.filter(names, lambda n: n.isNotNull() & (n != ""))
 
 
-def tags(v: Column, doc: Column) -> Column:
-    joined = F.array_join(tag_list(v, doc), TAG_SEPARATOR)
-    return F.when(joined != "", joined)
-
-
-def updated_at_text(v: Column) -> Column:
+def updated_at_text(r: Leaves) -> Column:
     """The update time string: top-level updatedAt if a string, else attributes.updatedAt."""
-    top = get(v, "$.updatedAt")
-    return F.coalesce(string_value(top), string_value(get(v, "$.attributes.updatedAt")))
+    return F.coalesce(_str_at(r, "updatedAt"), _str_at(r, "attributes.updatedAt"))
 
 
 _TS = (
@@ -239,5 +289,5 @@ def parse_utc_timestamp(s: Column) -> Column:
     return F.when(valid & local.isNotNull(), F.timestamp_add("SECOND", -offset_s, local))
 
 
-def updated_at(v: Column) -> Column:
-    return parse_utc_timestamp(updated_at_text(v))
+def updated_at(r: Leaves) -> Column:
+    return parse_utc_timestamp(updated_at_text(r))
