@@ -55,7 +55,10 @@ def extract_fields(records: DataFrame, keep_tag_list: bool = False, keep_work: b
     digest = content_digest_udf(F.when(F.col("_id").isNull(), F.col("record")))
     joined = F.array_join("tag_list", jf.TAG_SEPARATOR)
     out = staged.withColumns({
-        "record_id": F.coalesce(F.col("_id"), digest),
+        # Every accepted record has an id (the digest exists for all of them); the final literal
+        # only tells the optimizer the column is never null, so it infers no null filter that
+        # would be pushed below these projections and repeat the whole extraction inside it.
+        "record_id": F.coalesce(F.col("_id"), digest, F.lit("")),
         "tags": F.when(joined != "", joined),
         "updated_at": jf.parse_utc_timestamp(F.col("_updated_text")),
     })
