@@ -371,3 +371,88 @@ def approx_distinct_ids_daily(spark, source_dir):
 def approx_year_quantiles(spark, source_dir):
     _ready(spark)
     return marts.year_quantiles(ods_prior(spark, source_dir))
+
+
+# --- recorded API responses -------------------------------------------------------------------
+
+from shelfwise.sources import api_replay  # noqa: E402
+
+
+def responses(spark, source_dir):
+    return table(spark, source_dir, "api_responses")
+
+
+def _kept_objects(spark, source_dir):
+    """Kept records of successful runs that are JSON objects, with the snapshot fields."""
+    kept = api_replay.kept_records(responses(spark, source_dir))
+    objs = kept.where(F.col("record").startswith("{")).withColumn("v", F.try_parse_json("record"))
+    return norm.extract_fields(objs.where(F.col("v").isNotNull()))
+
+
+def unwrap_envelope(spark, source_dir):
+    _ready(spark)
+    return api_replay.unwrap_envelope(responses(spark, source_dir))
+
+
+def api_page_outcomes(spark, source_dir):
+    _ready(spark)
+    return api_replay.api_page_outcomes(responses(spark, source_dir))
+
+
+def run_outcomes(spark, source_dir):
+    _ready(spark)
+    return api_replay.run_outcomes(responses(spark, source_dir))
+
+
+def retry_stats(spark, source_dir):
+    _ready(spark)
+    return api_replay.retry_stats(responses(spark, source_dir))
+
+
+def endpoint_mix_daily(spark, source_dir):
+    _ready(spark)
+    return api_replay.endpoint_mix_daily(responses(spark, source_dir))
+
+
+def page_overlap_detection(spark, source_dir):
+    _ready(spark)
+    recs = _kept_objects(spark, source_dir)
+    per = recs.groupBy("run_id", "record_id").agg(
+        F.count_distinct("page_offset").alias("pages"), F.count(F.lit(1)).alias("copies"))
+    return per.where("pages >= 2")
+
+
+def cross_endpoint_consistency(spark, source_dir):
+    _ready(spark)
+    recs = _kept_objects(spark, source_dir)
+
+    def value_set(endpoint, c):
+        return F.array_sort(F.collect_set(F.when(F.col("endpoint") == endpoint, F.struct(F.col(c).alias("x")))))
+
+    per = recs.groupBy("load_date", "record_id").agg(
+        F.count(F.when(F.col("endpoint") == "primary", 1)).alias("primary_copies"),
+        F.count(F.when(F.col("endpoint") == "fallback", 1)).alias("fallback_copies"),
+        *[value_set(e, c).alias(f"_{e}_{c}") for e in ("primary", "fallback") for c in ("status", "year", "last_chapter")])
+    both = per.where((F.col("primary_copies") > 0) & (F.col("fallback_copies") > 0))
+    return both.select("load_date", "record_id", *[
+        (F.col(f"_primary_{c}") == F.col(f"_fallback_{c}")).alias(f"{c}_agree") for c in ("status", "year", "last_chapter")
+    ], "primary_copies", "fallback_copies")
+
+
+def extract_catalog_run(spark, source_dir):
+    """Replay the recorded runs and land each successful run as one JSONL batch."""
+    _ready(spark)
+    from shelfwise.sources import sinks
+    kept = api_replay.kept_records(responses(spark, source_dir))
+    root = sw.new_run_dir(spark, "landing")
+    sinks.land_runs(spark, kept, api_replay.run_batches(responses(spark, source_dir)), root)
+    return kept
+
+
+def land_jsonl(spark, source_dir):
+    """Land the kept records of each successful run and read the files back."""
+    _ready(spark)
+    from shelfwise.sources import sinks
+    kept = api_replay.kept_records(responses(spark, source_dir))
+    root = sw.new_run_dir(spark, "landing")
+    return sinks.land_runs(spark, kept, api_replay.run_batches(responses(spark, source_dir)), root)

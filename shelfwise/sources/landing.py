@@ -83,7 +83,7 @@ def read_landed_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     than starting an empty one. ``path`` is the full file URI.
     """
     files = (
-        spark.read.option("wholetext", "true").option("pathGlobFilter", "*.jsonl").text(paths)
+        spark.read.option("pathGlobFilter", "*.jsonl").text(paths, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
     body = F.regexp_replace(F.col("value"), "\n$", "")
