@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators.normalize import SNAPSHOT_FIELDS
 from shelfwise.operators.snapshot import fields_differ
 
-_BY_RECORD = Window.partitionBy("record_id").orderBy("load_date")
+def _by_record():
+    return Window.partitionBy("record_id").orderBy("load_date")
 
 
 def load_dates(snap: DataFrame) -> DataFrame:
@@ -28,9 +29,9 @@ def load_dates(snap: DataFrame) -> DataFrame:
 
 def with_previous(snap: DataFrame, cols=SNAPSHOT_FIELDS) -> DataFrame:
     """Add ``prev_date`` and ``prev_<field>`` from the record's previous appearance."""
-    out = snap.withColumn("prev_date", F.lag("load_date").over(_BY_RECORD))
+    out = snap.withColumn("prev_date", F.lag("load_date").over(_by_record()))
     for c in cols:
-        out = out.withColumn("prev_" + c, F.lag(c).over(_BY_RECORD))
+        out = out.withColumn("prev_" + c, F.lag(c).over(_by_record()))
     return out
 
 
@@ -68,11 +69,11 @@ def record_history_scd2(snap: DataFrame) -> DataFrame:
     dates = load_dates(snap)
     last_index = dates.agg(F.max("date_index").alias("last_index"))
     p = with_previous(snap.join(dates.select("load_date", "date_index"), "load_date"))
-    p = p.withColumn("prev_index", F.lag("date_index").over(_BY_RECORD))
+    p = p.withColumn("prev_index", F.lag("date_index").over(_by_record()))
     starts = (F.col("prev_index").isNull() | (F.col("date_index") - F.col("prev_index") > 1)
               | fields_differ("", "prev_"))
     v = p.withColumn("version", F.sum(F.when(starts, 1).otherwise(0)).over(
-        _BY_RECORD.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        _by_record().rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     agg = v.groupBy("record_id", "version").agg(
         F.min("load_date").alias("valid_from"), F.max("load_date").alias("valid_to"),
         F.max("date_index").alias("_to_index"),

@@ -89,3 +89,57 @@ def year_quantiles(ods: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = ods.where(y.isNotNull()).groupBy("status").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(y, [0.5, 0.9], accuracy).alias("_q"))
     return agg.select("status", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+# Reference SQL (DuckDB dialect) over the table ``ods_prior`` for the plain marts; the tests
+# compare the DataFrame versions with these.
+MART_SUMMARY_SQL = """
+SELECT load_date, year, status, CAST(count(*) AS BIGINT) AS record_count
+FROM ods_prior GROUP BY load_date, year, status
+"""
+
+MART_DAILY_COUNTS_SQL = """
+SELECT load_date, status, CAST(count(*) AS BIGINT) AS record_count
+FROM ods_prior GROUP BY load_date, status
+"""
+
+MART_AVG_YEAR_SQL = """
+SELECT load_date, status,
+       CAST(round(CAST(sum(NULLIF(year, 0)) AS DECIMAL(38, 10)) / count(NULLIF(year, 0)), 2) AS DECIMAL(10, 2)) AS avg_year
+FROM ods_prior GROUP BY load_date, status
+"""
+
+STATUS_SHARE_SQL = """
+SELECT load_date, status, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY load_date) AS share
+FROM ods_prior GROUP BY load_date, status
+"""
+
+YEAR_DECADES_SQL = """
+SELECT load_date, CAST(floor(year / 10.0) * 10 AS INTEGER) AS decade, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT record_id) AS BIGINT) AS ids
+FROM ods_prior WHERE year IS NOT NULL AND year <> 0 GROUP BY 1, 2
+"""
+
+SNAPSHOT_FOR_DATE_SQL = """
+SELECT record_id, title, status, last_chapter, year, tags, updated_at, load_date
+FROM ods_prior WHERE load_date = DATE '2024-03-20'
+"""
+
+MART_RECONCILIATION_SQL = """
+WITH m AS (SELECT load_date, status, sum(record_count) AS mart_count FROM status_counts_prior GROUP BY 1, 2),
+     o AS (SELECT load_date, status, count(*) AS ods_count FROM ods_prior GROUP BY 1, 2),
+     j AS (SELECT coalesce(m.load_date, o.load_date) AS load_date,
+                  CASE WHEN m.load_date IS NOT NULL THEN m.status ELSE o.status END AS status,
+                  CAST(coalesce(m.mart_count, 0) AS BIGINT) AS mart_count, CAST(coalesce(o.ods_count, 0) AS BIGINT) AS ods_count
+           FROM m FULL OUTER JOIN o ON m.load_date = o.load_date AND m.status IS NOT DISTINCT FROM o.status)
+SELECT load_date, status, mart_count, ods_count, mart_count - ods_count AS diff FROM j WHERE mart_count <> ods_count
+"""
+
+REPLACE_PARTITION_SQL = """
+SELECT load_date, status, record_count FROM status_counts_prior
+WHERE load_date NOT BETWEEN DATE '2024-02-25' AND DATE '2024-03-05'
+UNION ALL
+SELECT load_date, status, CAST(count(*) AS BIGINT) FROM ods_prior
+WHERE load_date BETWEEN DATE '2024-02-25' AND DATE '2024-03-05' GROUP BY load_date, status
+"""

@@ -456,3 +456,47 @@ def land_jsonl(spark, source_dir):
     kept = api_replay.kept_records(responses(spark, source_dir))
     root = sw.new_run_dir(spark, "landing")
     return sinks.land_runs(spark, kept, api_replay.run_batches(responses(spark, source_dir)), root)
+
+
+# --- landing-zone listings, exports, title keys ---------------------------------------------------
+
+def _date_range(spark, start, end):
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    return spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("load_date"))
+
+
+def raw_partition_status(spark, source_dir, start="2024-02-28", end="2024-03-31"):
+    _ready(spark)
+    return landing.partition_status(table(spark, source_dir, "raw_files"), _date_range(spark, start, end))
+
+
+def batch_inventory(spark, source_dir):
+    _ready(spark)
+    return landing.batch_inventory(table(spark, source_dir, "raw_files"))
+
+
+def stream_arrival_lag(spark, source_dir):
+    _ready(spark)
+    return landing.arrival_lag(table(spark, source_dir, "raw_files"))
+
+
+def export_csv(spark, source_dir):
+    """Export the ODS as CSV with a header into a fresh export folder and read it back."""
+    _ready(spark)
+    from shelfwise.sources import sinks
+    out = sw.new_run_dir(spark, "export") + "/ods_csv"
+    sinks.export_csv(ods_prior(spark, source_dir).select(*norm.ODS_COLUMNS), out)
+    return sinks.read_csv(spark, out, norm.ODS_SCHEMA)
+
+
+def title_key_groups(spark, source_dir):
+    _ready(spark)
+    from shelfwise.operators import similarity
+    return similarity.title_key_groups(snapshots(spark, source_dir))
+
+
+def id_fallback_collisions(spark, source_dir):
+    _ready(spark)
+    from shelfwise.operators import similarity
+    recs = normalized(spark, source_dir, keep=("record", "work"))
+    return similarity.legacy_id_collisions(recs)

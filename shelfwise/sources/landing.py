@@ -92,3 +92,53 @@ def read_landed_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.posexplode(F.when(F.col("value") != "", F.split(body, "\n", -1))).alias("pos", "line"),
     )
     return exploded.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def partition_status(files: DataFrame, dates: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Per requested load date: batch files, non-empty ones, bytes, readiness, last landing time.
+
+    ``files`` is a listing ``path, size_bytes, modified_at``; ``dates`` one ``load_date`` per row.
+    """
+    cand = files.where(is_candidate(F.col("path"), prefix)).withColumn("load_date", folder_date(F.col("path"), prefix))
+    per = cand.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("files"), F.count(F.when(F.col("size_bytes") > 0, 1)).alias("nonempty_files"),
+        F.sum("size_bytes").alias("total_bytes"), F.max("modified_at").alias("last_modified"))
+    j = dates.join(per, "load_date", "left")
+    return j.select(
+        "load_date", F.coalesce("files", F.lit(0)).alias("files"),
+        F.coalesce("nonempty_files", F.lit(0)).alias("nonempty_files"),
+        F.coalesce("total_bytes", F.lit(0)).cast("long").alias("total_bytes"),
+        (F.coalesce("nonempty_files", F.lit(0)) > 0).alias("ready"), "last_modified")
+
+
+def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
+    """A listing ``path, size_bytes, modified_at`` of the files under ``root`` (paths relative).
+
+    Reads only file metadata (the ``binaryFile`` source's content column is never selected).
+    Empty files are not reported by that source, and names starting with ``_`` or a dot are
+    hidden by Spark's file listing.
+    """
+    root = root.rstrip("/")
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return listed.select(F.regexp_extract("path", "^.*?" + root.split("://")[-1] + "/(.*)$", 1).alias("path"),
+                         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+
+
+def batch_inventory(files: DataFrame, prefix: str = DEFAULT_PREFIX, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    cand = stamp_paths(files, prefix, dataset).where(F.col("candidate") & F.col("batch_time").isNotNull())
+    rerun = F.datediff(F.to_date("batch_time"), F.col("load_date")) >= 2
+    return cand.groupBy("load_date").agg(
+        F.count_distinct("batch_time").alias("batches"), F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("size_bytes") == 0, 1)).alias("empty_files"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"),
+        F.count_distinct(F.when(rerun, F.col("batch_time"))).alias("rerun_batches"))
+
+
+def arrival_lag(files: DataFrame, prefix: str = DEFAULT_PREFIX, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    cand = stamp_paths(files, prefix, dataset).where("candidate")
+    arrived = F.unix_seconds(F.col("modified_at"))
+    day_end = F.unix_seconds(F.to_utc_timestamp(F.date_add("load_date", 1).cast("timestamp"), "UTC"))
+    upload = arrived - F.unix_seconds(F.col("batch_time").cast("timestamp"))
+    return cand.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("files"), F.max(arrived - day_end).alias("max_day_lag_s"),
+        F.max(upload).alias("max_upload_lag_s"))
