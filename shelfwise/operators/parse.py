@@ -24,17 +24,19 @@ def _wrapped(trimmed: Column) -> Column:
 
 
 def classify(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
-             dataset: str = landing.DEFAULT_DATASET) -> DataFrame:
+             dataset: str = landing.DEFAULT_DATASET, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every line of a candidate batch file with ``status``, ``record`` and the parsed ``v``.
 
     Columns: path, line_no, load_date, batch_time, status, record, v (VARIANT, null unless ok).
-    Lines of other files (malformed folders, temporary or hidden names) are left out.
+    Lines of other files (malformed folders, temporary or hidden names) are left out. Columns
+    named in ``carry`` are passed through.
     """
-    stamped = landing.stamp_paths(lines.select("path", "line_no", "line"), prefix, dataset)
+    carry = tuple(carry)
+    stamped = landing.stamp_paths(lines.select("path", "line_no", "line", *carry), prefix, dataset)
     trimmed = F.btrim(F.col("line"), F.lit(_JSON_SPACE))
     wrapped = _wrapped(trimmed)
     staged = stamped.where("candidate").select(
-        "path", "line_no", "load_date", "batch_time", trimmed.alias("_t"), wrapped.alias("_w")
+        "path", "line_no", "load_date", "batch_time", *carry, trimmed.alias("_t"), wrapped.alias("_w")
     )
     strict = (
         F.col("_w").isNotNull()
@@ -48,10 +50,10 @@ def classify(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
         .otherwise(MALFORMED)
     )
     out = staged.select(
-        "path", "line_no", "load_date", "batch_time", status.alias("status"), "_t", "_w"
+        "path", "line_no", "load_date", "batch_time", *carry, status.alias("status"), "_t", "_w"
     )
     return out.select(
-        "path", "line_no", "load_date", "batch_time", "status",
+        "path", "line_no", "load_date", "batch_time", *carry, "status",
         F.when(F.col("status") == OK, F.col("_t")).alias("record"),
         F.when(F.col("status") == OK, F.try_variant_get("_w", "$[0]", "variant")).alias("v"),
     )
