@@ -36,3 +36,86 @@ def legacy_id_collisions(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_distinct("record_id").alias("distinct_ids"),
         F.count_distinct("load_date").alias("dates"))
     return per.where("distinct_ids >= 2")
+
+
+def _grams(key):
+    """Distinct character 3-grams of a title key; a key shorter than 3 is its own gram."""
+    n = F.length(key)
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 2, F.lit(1))), lambda i: F.substring(key, i, 3))
+    return F.array_distinct(F.when(n < 3, F.array(key)).otherwise(grams))
+
+
+def near_duplicate_titles(snap: DataFrame, min_similarity: float = 0.9, bands: int = 10, rows: int = 5) -> DataFrame:
+    """Pairs of records on the latest load date whose title keys' 3-gram Jaccard is high.
+
+    Candidates come from MinHash banding over *distinct* title keys (``bands`` x ``rows``
+    signatures; a pair at Jaccard 0.9 collides in some band with probability above 0.999), and
+    each candidate's Jaccard is then computed exactly. Records sharing one key are similar with
+    Jaccard 1 and are paired directly.
+    """
+    last = snap.agg(F.max("load_date").alias("_last"))
+    latest = snap.join(F.broadcast(last), F.col("load_date") == F.col("_last")).select("record_id", "title")
+    keyed = with_title_key(latest).where(F.col("title_key").isNotNull()).select("record_id", "title_key")
+    keys = keyed.select("title_key").distinct().withColumn("grams", _grams(F.col("title_key")))
+    sig = keys.select("title_key", "grams", F.array(*[
+        F.array_min(F.transform("grams", lambda g, i=i: F.xxhash64(F.lit(i), g))) for i in range(bands * rows)
+    ]).alias("mh"))
+    banded = sig.select("title_key", F.posexplode(F.array(*[
+        F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
+    a, b = banded.alias("a"), banded.alias("b")
+    cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+                  & (F.col("a.title_key") < F.col("b.title_key"))).select(
+        F.col("a.title_key").alias("ka"), F.col("b.title_key").alias("kb")).distinct()
+    ga = sig.select(F.col("title_key").alias("ka"), F.col("grams").alias("ga"))
+    gb = sig.select(F.col("title_key").alias("kb"), F.col("grams").alias("gb"))
+    scored = cand.join(ga, "ka").join(gb, "kb").select(
+        "ka", "kb", (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).alias("similarity"))
+    similar_keys = scored.where(F.col("similarity") >= min_similarity)
+    same = keyed.select(F.col("title_key").alias("ka"), F.col("title_key").alias("kb"), F.lit(1.0).alias("similarity"))
+    key_pairs = similar_keys.unionByName(same)
+    ia = keyed.select(F.col("title_key").alias("ka"), F.col("record_id").alias("ra"))
+    ib = keyed.select(F.col("title_key").alias("kb"), F.col("record_id").alias("rb"))
+    pairs = key_pairs.join(ia, "ka").join(ib, "kb").where(F.col("ra") != F.col("rb"))
+    ordered = pairs.select(F.least("ra", "rb").alias("id_a"), F.greatest("ra", "rb").alias("id_b"), "similarity")
+    return ordered.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component label (smallest member id) of every node in an undirected edge list ``src, dst``.
+
+    Min-label propagation with DataFrame joins until no label changes; lineage is cut with
+    ``checkpoint()`` (the session's checkpoint directory) every round.
+    """
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    # The edge list is materialized once; each round below reads only it and the labels.
+    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
+    labels = labels.checkpoint()
+    rounds = 0
+    while True:
+        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.min("label").alias("cand"))
+        new = labels.join(incoming, "node", "left").select(
+            "node", F.least("label", F.coalesce("cand", F.col("label"))).alias("label"))
+        rounds += 1
+        new = new.checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            return labels
+
+
+def entity_clusters(snap: DataFrame) -> DataFrame:
+    """Records linked by a shared title key, or by equal non-null tags, year and last chapter on a date."""
+    keyed = with_title_key(snap)
+    by_title = keyed.where(F.col("title_key").isNotNull()).select(F.concat(F.lit("t:"), "title_key").alias("g"), "record_id")
+    fp = snap.where(F.col("tags").isNotNull() & F.col("year").isNotNull() & F.col("last_chapter").isNotNull())
+    by_fp = fp.select(F.concat_ws("\u0001", F.lit("f:"), F.col("load_date").cast("string"), "tags",
+                                  F.col("year").cast("string"), "last_chapter").alias("g"), "record_id")
+    members = by_title.unionByName(by_fp).distinct()
+    hubs = members.groupBy("g").agg(F.min("record_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n >= 2")
+    edges = members.join(hubs, "g").select(F.col("record_id").alias("src"), F.col("hub").alias("dst"))
+    labels = connected_components(edges)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").where("size >= 2").select(
+        F.col("node").alias("record_id"), F.col("label").alias("cluster_id"), "size")

@@ -500,3 +500,28 @@ def id_fallback_collisions(spark, source_dir):
     from shelfwise.operators import similarity
     recs = normalized(spark, source_dir, keep=("record", "work"))
     return similarity.legacy_id_collisions(recs)
+
+
+def near_duplicate_titles(spark, source_dir):
+    _ready(spark)
+    from shelfwise.operators import similarity
+    sw.shared_root(spark)
+    return similarity.near_duplicate_titles(snapshots(spark, source_dir))
+
+
+def title_entity_resolution(spark, source_dir):
+    _ready(spark)
+    from shelfwise.operators import similarity
+    sw.shared_root(spark)
+    return similarity.entity_clusters(snapshots(spark, source_dir))
+
+
+def tag_graph_rank(spark, source_dir):
+    _ready(spark)
+    from shelfwise.operators import graph
+    sw.shared_root(spark)
+    snap = _tag_snap(spark, source_dir)
+    nodes = tag_ops.record_tags(snap).select(F.col("tag").alias("node")).distinct()
+    edges = tag_ops.tag_cooccurrence(snap).select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"),
+                                                  F.col("pairs").cast("double").alias("w"))
+    return graph.pagerank(nodes, edges).select(F.col("node").alias("tag"), "rank")

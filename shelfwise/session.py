@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -20,24 +22,41 @@ JOB_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the catalog jobs need to an existing session."""
+    """Apply the runtime settings the catalog jobs need, and ship this package to executors."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the SparkContext once, so Python workers can import it."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="shelfwise-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "shelfwise"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging and job tables.
 
     Uses the cluster's ``spark.checkpoint.dir``. Only when it is unset (a local session) does it
     create a fresh local folder and register it as the checkpoint directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="shelfwise-")
         spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
