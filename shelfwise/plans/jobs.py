@@ -525,3 +525,44 @@ def tag_graph_rank(spark, source_dir):
     edges = tag_ops.tag_cooccurrence(snap).select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"),
                                                   F.col("pairs").cast("double").alias("w"))
     return graph.pagerank(nodes, edges).select(F.col("node").alias("tag"), "rank")
+
+
+def status_classifier(spark, source_dir):
+    """Train the status model, save it under the shared folder, and predict held-out records."""
+    _ready(spark)
+    from shelfwise.operators import learn
+    preds, _ = learn.status_classifier(_tag_snap(spark, source_dir), sw.new_run_dir(spark, "models") + "/status")
+    return preds.select("record_id", "predicted_status")
+
+
+def chapter_release_forecast(spark, source_dir, as_of="2024-03-25"):
+    _ready(spark)
+    from shelfwise.operators import learn
+    return learn.chapter_forecast(snapshots(spark, source_dir), dt.date.fromisoformat(as_of))
+
+
+def dashboard_refresh(spark, source_dir):
+    """Rebuild the dashboard's chart table from the ODS and write it under the shared folder.
+
+    Charts: records per status per day, records per publication year and status per day, the
+    average year per status per day, and the stored daily count mart next to the recount so a
+    stale tile is visible. One long table: chart, load_date, status, year, value.
+    """
+    _ready(spark)
+    ods = ods_prior(spark, source_dir)
+    long = marts.all_marts_long(ods)
+    stored = table(spark, source_dir, "status_counts_prior").groupBy("load_date", "status").agg(
+        F.sum("record_count").alias("value"))
+    charts = long.select(
+        F.when(F.col("mart") == "summary", "records_by_year_status")
+        .when(F.col("mart") == "daily_counts", "records_by_status")
+        .otherwise("avg_year_by_status").alias("chart"),
+        "load_date", "status", "year",
+        F.when(F.col("mart") == "avg_year", F.col("avg_year").cast("double"))
+        .otherwise(F.col("record_count").cast("double")).alias("value"))
+    stored_tile = stored.select(F.lit("stored_status_counts").alias("chart"), "load_date", "status",
+                                F.lit(None).cast("int").alias("year"), F.col("value").cast("double"))
+    out = charts.unionByName(stored_tile)
+    path = sw.new_run_dir(spark, "dashboard") + "/charts"
+    out.write.partitionBy("chart").parquet(path)
+    return spark.read.parquet(path).select("chart", "load_date", "status", "year", "value")
