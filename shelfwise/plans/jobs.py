@@ -35,7 +35,18 @@ def _tables(spark: SparkSession, label: str) -> CatalogTables:
 
 
 def lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return table(spark, source_dir, "raw_lines")
+    return spread(spark, table(spark, source_dir, "raw_lines"))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Parsing and field extraction are CPU-bound per line, so a small table stored in one or two
+    row groups would otherwise run on one or two cores. A large landing zone already has many
+    more splits than cores and is left as it is (no shuffle). Filters still reach the scan.
+    """
+    target = spark.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def normalized(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
