@@ -65,3 +65,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of one job."""
     root = shared_root(spark)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df, label: str):
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Cuts the lineage in a way that survives lost executors, and gives the planner the table's true
+    size, so that it broadcasts small tables and sorts large ones.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
