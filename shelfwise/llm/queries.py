@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import session as sw
-from shelfwise.llm import quality
+from shelfwise.llm import mixing, quality, simhash
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -27,3 +27,15 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
                          m["n_symbols"].alias("n_symbols"), m["n_dup_lines"].alias("n_dup_lines"),
                          m["n_repeat_words"].alias("n_repeat_words"),
                          (~quality.passes("base-1")).alias("base_failed"), quality.passes().alias("kept"), "failures")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and group of near copies, per document."""
+    groups = simhash.near_groups(_documents(spark, folder, "doc_id", "text"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words the training mix takes from each document, with its source's size and target."""
+    return mixing.mix(_documents(spark, folder, "doc_id", "text", "source")).select(
+        "doc_id", "size", "source_size", "target", "taken")
