@@ -110,7 +110,10 @@ def passes(policy: str = DEFAULT_POLICY) -> Column:
 def keep_passing(docs: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:
     """The rows of ``docs`` that the policy keeps, with their own columns only."""
     row = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return rule_ledger(row).where(passes(policy)).select("row.*")
+    # The partition number keeps the filter above the measurements: pushed below them it would
+    # repeat every one of them for each rule.
+    judged = rule_ledger(row).select("row", passes(policy).alias("kept"), F.spark_partition_id().alias("part"))
+    return judged.where("kept and part >= 0").select("row.*")
 
 
 def ablations(ledger: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:
