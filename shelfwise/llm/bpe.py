@@ -55,7 +55,9 @@ def _blocks(batch: pa.RecordBatch, block_chars: int):
             start, held = i + 1, 0
 
 
-def _split_words(block_chars: int, schema: pa.Schema):
+def _split_words(block_chars: int, schema: pa.Schema, want_words: bool):
+    """Cut texts into words: either each block's distinct words by bucket, or its rows and word places."""
+
     def split(batches):
         from pyspark import TaskContext
 
@@ -64,17 +66,19 @@ def _split_words(block_chars: int, schema: pa.Schema):
             for rows, texts in _blocks(batch, block_chars):
                 index: dict[str, int] = defaultdict(lambda: len(index))
                 places = [np.fromiter(map(index.__getitem__, WORD_START.split(t)), np.uint32) for t in texts]
-                block, number = f"{task}-{number}", number + 1
-                words = [w.encode() for w in index]
-                buckets = np.fromiter((zlib.crc32(w) % WORD_BUCKETS for w in words), np.int32, len(words))
-                order = np.argsort(buckets, kind="stable")
-                parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
                 whole = np.concatenate(places)
-                lengths = np.array([len(p) for p in places], np.uint32)
-                out = [dict(bucket=zlib.crc32(block.encode()) % WORD_BUCKETS, block=block, lengths=_pack(lengths),
-                            places=_pack(whole), n=len(whole), words=None)]
-                out += [dict(bucket=int(buckets[p[0]]), block=block, lengths=None, places=_pack(np.diff(p, prepend=0)), n=len(p),
-                             words=_END.join([words[i] for i in p.tolist()])) for p in parts]
+                block, number = f"{task}-{number}-{zlib.crc32(whole)}", number + 1
+                if want_words:
+                    words = [w.encode() for w in index]
+                    buckets = np.fromiter((zlib.crc32(w) % WORD_BUCKETS for w in words), np.int32, len(words))
+                    order = np.argsort(buckets, kind="stable")
+                    parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1)
+                    out = [dict(bucket=int(buckets[p[0]]), block=block, lengths=None, places=_pack(np.diff(p, prepend=0)), n=len(p),
+                                words=_END.join([words[i] for i in p.tolist()])) for p in parts]
+                    rows = rows.slice(0, 0)
+                else:
+                    lengths = np.array([len(p) for p in places], np.uint32)
+                    out = [dict(bucket=len(index), block=block, lengths=_pack(lengths), places=_pack(whole), n=len(whole), words=None)]
                 held = pa.ListArray.from_arrays(pa.array([0, len(rows)] + [len(rows)] * (len(out) - 1), pa.int32()), rows)
                 columns = {k: pa.array([o[k] for o in out], schema.field(k).type) for k in out[0]}
                 columns["rows"] = held.cast(schema.field("rows").type)
@@ -93,9 +97,6 @@ def _encode_words(ranks, schema: pa.Schema):
         for batch in batches:
             lengths, coded = batch.column("lengths").to_pylist(), []
             for i, words in enumerate(batch.column("words").to_pylist()):
-                if words is None:
-                    coded.append(None)
-                    continue
                 found = []
                 for word in words.split(_END):
                     if (ids := known.get(word)) is None:
@@ -112,19 +113,16 @@ def _encode_words(ranks, schema: pa.Schema):
 
 
 def _assemble(schema: pa.Schema):
-    def assemble(pieces: pa.Table) -> pa.Table:
-        text = None
+    def assemble(words: pa.Table, texts: pa.Table) -> pa.Table:
         places, sizes, flat = [], [], []
-        for i, (data, n, words, lengths) in enumerate(zip(*(pieces.column(c).to_pylist() for c in ("places", "n", "words", "lengths")))):
-            if words is None:
-                text = i, _unpack(data, n), lengths
-            else:
-                size = _unpack(lengths, n)
-                places.append(np.cumsum(_unpack(data, n)))
-                sizes.append(size)
-                flat.append(_unpack(words, int(size.sum())))
-        i, sequence, lengths = text
-        rows = pieces.column("rows").slice(i, 1).combine_chunks().flatten()
+        for data, n, ids, lengths in zip(*(words.column(c).to_pylist() for c in ("places", "n", "words", "lengths"))):
+            places.append(np.cumsum(_unpack(data, n)))
+            sizes.append(_unpack(lengths, n))
+            flat.append(_unpack(ids, int(sizes[-1].sum())))
+        if len(texts) != 1 or sum(map(len, places)) != texts.column("bucket")[0].as_py():
+            raise ValueError("the documents came in another order when read again; write them to a table first")
+        rows = texts.column("rows").combine_chunks().flatten()
+        lengths, sequence = texts.column("lengths")[0].as_py(), _unpack(texts.column("places")[0].as_py(), texts.column("n")[0].as_py())
         place, size, flat = (np.concatenate(x).astype(np.int64) for x in (places, sizes, flat))
         starts = np.empty_like(place)
         width = np.empty_like(place)
@@ -144,7 +142,8 @@ def encode(docs: DataFrame, rank_file: str, block_chars: int = BLOCK_CHARS) -> D
 
     The ids are those of encoding each match of ``SPLIT_PATTERN`` by the ranks. A null or empty
     text has no tokens. Repeated rows, null ids and any other columns pass through; an input
-    column named ``token_ids`` is replaced.
+    column named ``token_ids`` is replaced. ``docs`` is read twice, which saves shuffling the texts'
+    word places twice; rows that come in another order the second time raise an error.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -157,9 +156,9 @@ def encode(docs: DataFrame, rank_file: str, block_chars: int = BLOCK_CHARS) -> D
                            T.StructField("rows", T.ArrayType(row_type)), T.StructField("lengths", T.BinaryType()),
                            T.StructField("places", T.BinaryType()), T.StructField("n", T.LongType()), T.StructField("words", T.BinaryType())])
     result = T.StructType([T.StructField("row", row_type), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    words = packed.mapInArrow(_split_words(block_chars, to_arrow_schema(pieces)), pieces)
+    texts, words = (packed.mapInArrow(_split_words(block_chars, to_arrow_schema(pieces), w), pieces) for w in (False, True))
     coded = words.repartition("bucket").mapInArrow(_encode_words(ranks, to_arrow_schema(pieces)), pieces)
-    done = coded.groupBy("block").applyInArrow(_assemble(to_arrow_schema(result)), result)
+    done = coded.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(_assemble(to_arrow_schema(result)), result)
     return done.select(*[F.col("row")[c].alias(c) for c in others], "token_ids")
 
 

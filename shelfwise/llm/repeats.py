@@ -65,19 +65,25 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - step:width - step + n])
 
 
-def spans(codes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, span hash, start and end of each span of a text."""
+def spans(codes: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Of each span of a text: hash of its anchor, hash, first and last run, and its two sides.
+
+    A run reaches at least ``half`` symbols beyond its anchor on one side. Runs up to ``turn`` do so
+    on the left, later ones on the right; ``left`` and ``right`` hash the anchor with that side.
+    """
     piece = max(1, length // 4)
     if len(codes) < length:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return {}
     hashes, at = Hashes(codes), np.arange(len(codes) - piece + 1)
     pieces = hashes.of(at, at + piece)
     low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
     anchor = (_least((pieces & ~low) | at.astype(np.uint64), length - piece + 1) & low).astype(np.int64)
     first = np.r_[0, np.flatnonzero(np.diff(anchor)) + 1]
-    end = np.r_[first[1:], len(anchor)] - 1 + length
-    place = anchor[first]
-    return pieces[place], hashes.of(first, end) + (place - first).astype(np.uint64) * _FACTOR, first, end
+    last = np.r_[first[1:], len(anchor)] - 1
+    place, half = anchor[first], (length - piece) // 2
+    side = lambda a, b: hashes.of(np.clip(a, 0, None), np.clip(b, None, len(codes)))
+    return dict(anchor=pieces[place], span=hashes.of(first, last + length) + (place - first).astype(np.uint64) * _FACTOR,
+                first=first, last=last, turn=place - half, left=side(place - half, place + piece), right=side(place, place + piece + half))
 
 
 def _frame(**columns) -> pd.DataFrame:
@@ -90,25 +96,31 @@ def repeated_runs(docs: DataFrame, codes_of: Callable[[bytes], np.ndarray], leng
     def find_spans(batches):
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                anchor, span, start, end = spans(codes_of(text), length)
-                if len(anchor):
-                    yield _frame(key=np.full(len(anchor), key), anchor=anchor, span=span, start=start, end=end)
+                if found := spans(codes_of(text), length):
+                    yield _frame(key=np.full(len(found["first"]), key), **found)
 
-    found = staged(docs.mapInPandas(_gathered(find_spans), "key long, anchor long, span long, start long, end long"), "spans")
-    kinds = found.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "end")).alias("one"))
+    found = staged(docs.mapInPandas(_gathered(find_spans), ", ".join(
+        f"{c} long" for c in ("key", "anchor", "span", "first", "last", "turn", "left", "right"))), "spans")
+    kinds = found.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "turn", "left", "right")).alias("one"))
     kinds = staged(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).withColumnRenamed("anchor", "a"),
                               F.expr("anchor = a and (n > 1 or kinds > 1)")).drop("a"), "span-kinds")
-    whole = found.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select("key", "start", "end")
+    whole = found.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
+        "key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
-    # Anchors with several surroundings: compare run by run, one text for each kind of span.
-    open_spans = kinds.where("kinds > 1").groupBy("one.key").agg(F.collect_list(F.struct("one.start", "one.end", "n")).alias("open"))
+    # Anchors with several surroundings: compare run by run, one text for each kind of span, on the
+    # sides that occur twice.
+    sides = kinds.where("kinds > 1").select("n", "one.*").select("key", "n", F.inline(F.array(
+        F.struct(F.col("left").alias("side"), F.col("first").alias("low"), F.least("turn", "last").alias("high")),
+        F.struct(F.col("right").alias("side"), F.greatest("first", F.col("turn") + 1).alias("low"), F.col("last").alias("high"))))).where("low <= high")
+    common = sides.groupBy("side").agg(F.sum("n").alias("m")).where("m > 1").select("side")
+    open_spans = sides.join(common, "side").groupBy("key").agg(F.collect_list(F.struct("low", "high", "n")).alias("open"))
 
     def find_runs(batches):
         for batch in batches:
             for key, text, rows in zip(batch["key"], batch["text"], batch["open"]):
                 hashes = Hashes(codes_of(text))
-                start = np.concatenate([np.arange(r["start"], r["end"] - length + 1) for r in rows])
-                weight = np.concatenate([np.full(r["end"] - length + 1 - r["start"], min(2, r["n"])) for r in rows])
+                start = np.concatenate([np.arange(r["low"], r["high"] + 1) for r in rows])
+                weight = np.concatenate([np.full(r["high"] + 1 - r["low"], min(2, r["n"])) for r in rows])
                 yield _frame(key=np.full(len(start), key), run=hashes.of(start, start + length), start=start, weight=weight)
 
     runs = docs.dropDuplicates(["key"]).join(open_spans, "key").mapInPandas(
