@@ -158,9 +158,10 @@ def covered(n: int, starts, ends) -> np.ndarray:
 
 def _cut(docs: DataFrame, codes_of, length: int, keep) -> DataFrame:
     added = ("kept", "n_symbols", "n_removed", "n_runs")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    packed = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), F.xxhash64("doc_id", "text").alias("key"))
-    runs = repeated_runs(packed.select("key", "text"), codes_of, length)
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    runs = repeated_runs(packed.select("key", data.alias("text")), codes_of, length)
 
     @F.pandas_udf("kept binary, n_symbols long, n_removed long, n_runs long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -171,8 +172,8 @@ def _cut(docs: DataFrame, codes_of, length: int, keep) -> DataFrame:
             rows.append((parts(~gone), n, int(gone.sum()), int((np.diff(np.r_[False, gone].astype(np.int8)) == 1).sum())))
         return pd.DataFrame(rows, columns=list(added))
 
-    done = packed.join(runs, "key", "left").select("row", cut("text", "starts", "ends").alias("cut"))
-    return done.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], "cut.*")
+    done = packed.join(runs, "key", "left").select("row", "text", cut(data, "starts", "ends").alias("cut"))
+    return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in added], "cut.*")
 
 
 def _words(text: bytes):

@@ -75,7 +75,7 @@ def _gram_counts(batches):
     yield pd.DataFrame({"gram": at, "clean": counts[0][at], "toxic": counts[1][at]})
 
 
-def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 1500) -> tuple[np.ndarray, float]:
+def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression by accelerated gradient descent."""
     x1 = np.c_[x, np.ones(len(x), x.dtype)]
     w = ahead = np.zeros(x1.shape[1], x.dtype)
@@ -110,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     spread = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    best = counts.select("gram", ratio.alias("ratio"), F.abs(ratio / spread).alias("sure")).where("sure > 3").orderBy(
+    best = counts.select("gram", ratio.alias("ratio"), F.abs(ratio / spread).alias("sure")).where("sure > 4").orderBy(
         F.desc("sure"), "gram").limit(MOST_FEATURES).toPandas()
     feature[best["gram"].to_numpy()] = np.arange(len(best))
 
