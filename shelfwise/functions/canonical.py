@@ -57,11 +57,11 @@ def canonical_text(text: str, compact: bool = True) -> str:
 
 
 def content_digest(text: str) -> str:
-    return hashlib.sha256(canonical_text(text, True).encode("utf-8")).hexdigest()
+    return hashlib.sha256(canonical_text(text, True).encode("utf-8", "surrogatepass")).hexdigest()
 
 
 def legacy_id(text: str) -> str:
-    return canonical_text(text, False)[:LEGACY_ID_LENGTH]
+    return canonical_text(text, False)[:LEGACY_ID_LENGTH].encode("utf-8", "replace").decode("utf-8")
 
 
 def _apply(fn, texts: pd.Series) -> pd.Series:

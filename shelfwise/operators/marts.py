@@ -17,9 +17,8 @@ AVG_YEAR_SCHEMA = "load_date date, status string, avg_year decimal(10,2)"
 
 def rounded_mean(total: Column, n: Column) -> Column:
     """``total / n`` rounded half away from zero to 2 decimals, as decimal(10,2); null if n = 0."""
-    hundredths = F.signum(total).cast("long") * F.floor(
-        (F.abs(total).cast("decimal(38,0)") * 200 + n) / (n.cast("decimal(38,0)") * 2)
-    )
+    up, twice = F.abs(total).cast("long") * 200 + n, F.greatest(n, F.lit(1)) * 2
+    hundredths = F.signum(total).cast("long") * ((up - up % twice) / twice).cast("long")
     return F.when(n > 0, (hundredths.cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)"))
 
 

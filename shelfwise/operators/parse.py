@@ -2,8 +2,9 @@
 
 A line is trimmed of space, tab, CR and LF. It is accepted when the rest is exactly one strict
 JSON object (no NaN or Infinity, nothing after it; a repeated key keeps its last value).
-Strictness is checked by parsing ``[<line>,"eol"]`` as a VARIANT and requiring exactly two
-elements ending in the sentinel, since a bare parse tolerates trailing text. Once the wrapped
+Strictness is checked by parsing ``[<line>,"<mark>"]`` as a VARIANT and requiring exactly two
+elements ending in the mark, since a bare parse tolerates trailing text. The mark is a hash of the
+line, so no line can hold its own. Once the wrapped
 text parses, its first character tells whether the value is an object.
 """
 
@@ -19,8 +20,12 @@ REJECTED = (NOT_OBJECT, MALFORMED)
 _JSON_SPACE = " \t\r\n"
 
 
+def end_mark(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
 def _wrapped(trimmed: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"eol"]')))
+    return F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"'), end_mark(trimmed), F.lit('"]')))
 
 
 def classify(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
@@ -40,7 +45,7 @@ def classify(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
     )
     strict = (
         F.col("_w").isNotNull()
-        & (F.try_variant_get("_w", "$[1]", "string") == "eol")
+        & (F.try_variant_get("_w", "$[1]", "string") == end_mark(F.col("_t")))
         & F.try_variant_get("_w", "$[2]", "variant").isNull()
     )
     status = (

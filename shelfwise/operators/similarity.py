@@ -45,6 +45,11 @@ def _grams(key):
     return F.array_distinct(F.when(n < 3, F.array(key)).otherwise(grams))
 
 
+def _min_hash(grams, seed: int):
+    """The smallest hash of any gram under the hash function numbered ``seed``."""
+    return F.array_min(F.transform(grams, lambda g: F.xxhash64(F.lit(seed), g)))
+
+
 def near_duplicate_titles(snap: DataFrame, min_similarity: float = 0.9, bands: int = 10, rows: int = 5) -> DataFrame:
     """Pairs of records on the latest load date whose title keys' 3-gram Jaccard is high.
 
@@ -58,7 +63,7 @@ def near_duplicate_titles(snap: DataFrame, min_similarity: float = 0.9, bands: i
     keyed = with_title_key(latest).where(F.col("title_key").isNotNull()).select("record_id", "title_key")
     keys = keyed.select("title_key").distinct().withColumn("grams", _grams(F.col("title_key")))
     sig = keys.select("title_key", "grams", F.array(*[
-        F.array_min(F.transform("grams", lambda g, i=i: F.xxhash64(F.lit(i), g))) for i in range(bands * rows)
+        _min_hash(F.col("grams"), i) for i in range(bands * rows)
     ]).alias("mh"))
     banded = sig.select("title_key", F.posexplode(F.array(*[
         F.xxhash64(F.slice("mh", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
@@ -75,7 +80,7 @@ def near_duplicate_titles(snap: DataFrame, min_similarity: float = 0.9, bands: i
     key_pairs = similar_keys.unionByName(same)
     ia = keyed.select(F.col("title_key").alias("ka"), F.col("record_id").alias("ra"))
     ib = keyed.select(F.col("title_key").alias("kb"), F.col("record_id").alias("rb"))
-    pairs = key_pairs.join(ia, "ka").join(ib, "kb").where(F.col("ra") != F.col("rb"))
+    pairs = key_pairs.join(ia, "ka").join(ib, "kb").where((F.col("ra") < F.col("rb")) | ((F.col("ka") != F.col("kb")) & (F.col("ra") > F.col("rb"))))
     ordered = pairs.select(F.least("ra", "rb").alias("id_a"), F.greatest("ra", "rb").alias("id_b"), "similarity")
     return ordered.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
 

@@ -86,7 +86,7 @@ def read_landed_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         spark.read.option("pathGlobFilter", "*.jsonl").text(paths, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     exploded = files.select(
         "path",
         F.posexplode(F.when(F.col("value") != "", F.split(body, "\n", -1))).alias("pos", "line"),

@@ -42,7 +42,7 @@ def file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | Non
 
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of each file: path, modified_at, line_no (1-based), line."""
-    body = F.regexp_replace(F.col("content"), "\n$", "")
+    body = F.regexp_replace(F.col("content"), r"\n\z", "")
     exploded = files.select("path", "modified_at", F.posexplode(
         F.when(F.col("content") != "", F.split(body, "\n", -1))).alias("pos", "line"))
     return exploded.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
