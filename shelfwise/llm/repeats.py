@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import mark_listed
 from shelfwise.session import staged
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -113,7 +114,8 @@ def repeated_runs(docs: DataFrame, codes_of: Callable[[bytes], np.ndarray], leng
         F.struct(F.col("left").alias("side"), F.col("first").alias("low"), F.least("turn", "last").alias("high")),
         F.struct(F.col("right").alias("side"), F.greatest("first", F.col("turn") + 1).alias("low"), F.col("last").alias("high"))))).where("low <= high")
     common = sides.groupBy("side").agg(F.sum("n").alias("m")).where("m > 1").select("side")
-    open_spans = sides.join(common, "side").groupBy("key").agg(F.collect_list(F.struct("low", "high", "n")).alias("open"))
+    open_spans = staged(sides.join(common, "side").groupBy("key").agg(
+        F.collect_list(F.struct("low", "high", "n")).alias("open")), "open-spans")
 
     def find_runs(batches):
         for batch in batches:
@@ -123,7 +125,8 @@ def repeated_runs(docs: DataFrame, codes_of: Callable[[bytes], np.ndarray], leng
                 weight = np.concatenate([np.full(r["high"] + 1 - r["low"], min(2, r["n"])) for r in rows])
                 yield _frame(key=np.full(len(start), key), run=hashes.of(start, start + length), start=start, weight=weight)
 
-    runs = docs.dropDuplicates(["key"]).join(open_spans, "key").mapInPandas(
+    opened = mark_listed(docs, open_spans).where("listed").drop("listed")
+    runs = opened.dropDuplicates(["key"]).join(open_spans, "key").mapInPandas(
         _gathered(find_runs), "key long, run long, start long, weight long")
     runs = staged(runs, "runs")
     twice = runs.groupBy("run").agg(F.sum("weight").alias("n")).where("n > 1").select("run")
@@ -161,7 +164,7 @@ def _cut(docs: DataFrame, codes_of, length: int, keep) -> DataFrame:
     data = F.coalesce("text", F.lit("")).cast("binary")
     others = [c for c in docs.columns if c != "text"]
     packed = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    runs = repeated_runs(packed.select("key", data.alias("text")), codes_of, length)
+    runs = staged(repeated_runs(packed.select("key", data.alias("text")), codes_of, length), "ranges")
 
     @F.pandas_udf("kept binary, n_symbols long, n_removed long, n_runs long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -172,7 +175,11 @@ def _cut(docs: DataFrame, codes_of, length: int, keep) -> DataFrame:
             rows.append((parts(~gone), n, int(gone.sum()), int((np.diff(np.r_[False, gone].astype(np.int8)) == 1).sum())))
         return pd.DataFrame(rows, columns=list(added))
 
-    done = packed.join(runs, "key", "left").select("row", "text", cut(data, "starts", "ends").alias("cut"))
+    marked = mark_listed(packed, runs)
+    touched = marked.where("listed").join(runs, "key", "left").select("row", "text", "starts", "ends")
+    none = F.lit(None).cast("array<int>")
+    rest = marked.where("not listed").select("row", "text", none.alias("starts"), none.alias("ends"))
+    done = touched.unionByName(rest).select("row", "text", cut(data, "starts", "ends").alias("cut"))
     return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in added], "cut.*")
 
 
