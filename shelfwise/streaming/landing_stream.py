@@ -1,21 +1,18 @@
-"""Streaming jobs over the landing zone of JSONL batch files.
-
-The source is Spark's file stream over ``<root>/<prefix>load_date=*/*.jsonl``: files are taken
-in order of modification time, each file arrives whole as one row (batch files are written in
-bounded parts) and is split into numbered lines inside the micro-batch. The checkpoint records
-which files were processed, so a restart neither skips nor repeats a file.
-
-* :func:`incremental_ingest` reloads every load date a micro-batch touches, in full, from all
-  files landed so far, then merges it into the ODS and refreshes that date's marts. A late file
-  for an old date simply reloads that date; a replayed micro-batch rewrites the same result.
-* :func:`status_counts`, :func:`first_arrivals` and :func:`new_fields` are streaming
-  aggregations whose state lives in the checkpoint; :func:`reject_monitor` and
-  :func:`late_files` are per-file checks written to an alert sink as files arrive.
+"""Streaming jobs over the lines and the file listing of the landing zone.
+
+A job takes a stream of ``path, modified_at, line_no, line`` rows (or ``path, modified_at`` for the
+file checks), from :func:`arrivals` or :func:`jsonl_arrivals`. Each micro-batch writes its own
+summary under its batch number, and a result combines the summaries of all batches. A replayed
+micro-batch therefore rewrites its own part and changes nothing else, and results do not depend on
+how the input was cut into micro-batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,170 +24,175 @@ from shelfwise.plans.tables import CatalogTables
 from shelfwise.sources import landing
 
 
-def file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving batch files as ``path`` (relative to root), ``modified_at`` and ``content``."""
-    root = root.rstrip("/")
+def land_in_order(rows: DataFrame, folder: str, parts: int) -> None:
+    """Write rows with ``modified_at`` and ``path`` as about ``parts`` Parquet files, by arrival."""
+    order = [c for c in ("modified_at", "path", "line_no") if c in rows.columns]
+    rows.repartitionByRange(parts, *order).write.parquet(folder)
+
+
+def arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files of ``folder`` as a stream, oldest first."""
+    reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def jsonl_arrivals(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The lines of JSON Lines batch files as they land under ``root``; each file is read whole."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("pathGlobFilter", "*.jsonl").option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(root)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"(" + landing.DEFAULT_PREFIX + r".*)$", 1)
-    return raw.select(rel.alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"),
-                      F.col("value").alias("content"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(root).select(
+        _below_root(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"), F.col("value"))
+    body = F.regexp_replace("value", r"\n\z", "")
+    return files.select("path", "modified_at", F.posexplode(F.when(F.col("value") != "", F.split(body, "\n", -1))).alias(
+        "pos", "line")).select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file: path, modified_at, line_no (1-based), line."""
-    body = F.regexp_replace(F.col("content"), r"\n\z", "")
-    exploded = files.select("path", "modified_at", F.posexplode(
-        F.when(F.col("content") != "", F.split(body, "\n", -1))).alias("pos", "line"))
-    return exploded.select("path", "modified_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def _below_root(path):
+    return F.regexp_extract(path, "(" + landing.DEFAULT_PREFIX + ".*)$", 1)
 
 
-def incremental_ingest(spark: SparkSession, root: str, tables: CatalogTables, checkpoint: str,
-                       max_files_per_trigger: int | None = None, stop_after_batches: int | None = None):
-    """Load the ODS and refresh marts as files arrive; runs until the files present are done.
+def lines_of_dates(lines: DataFrame) -> Callable[[list[dt.date]], DataFrame]:
+    """How :func:`incremental_ingest` reads whole load dates from a table of lines."""
+    return lambda dates: lines.where(reduce(or_, [F.col("path").startswith(landing.date_folder(d)) for d in dates]))
 
-    ``stop_after_batches`` stops the query after that many micro-batches (a restart then resumes
-    from the checkpoint).
+
+def jsonl_of_dates(spark: SparkSession, root: str) -> Callable[[list[dt.date]], DataFrame]:
+    """The same from JSON Lines files; only the folders of the dates are read."""
+    return lambda dates: landing.read_landed_lines(
+        spark, [f"{root.rstrip('/')}/{landing.date_folder(d)}" for d in dates]).withColumn("path", _below_root(F.col("path")))
+
+
+def incremental_ingest(stream: DataFrame, landed: Callable[[list[dt.date]], DataFrame], tables: CatalogTables,
+                       checkpoint: str, stop_after_batches: int | None = None) -> None:
+    """Load the ODS and refresh marts as lines arrive; runs until what is present is done.
+
+    Every load date that a micro-batch touches is reloaded in full from ``landed``, so a late file
+    updates its own date. ``stop_after_batches`` stops the query after that many micro-batches; a
+    restart with the same checkpoint resumes it.
     """
-    root = root.rstrip("/")
-    processed = {"n": 0}
+    done = {"batches": 0}
 
     def reload(batch: DataFrame, batch_id: int) -> None:
-        touched = (landing.stamp_paths(batch.select("path"))
-                   .where("candidate").select("load_date").distinct().collect())
-        dates = sorted(r[0] for r in touched)
-        if dates:
-            reload_dates(spark, root, dates, tables, f"stream-{batch_id}")
-        processed["n"] += 1
-
-    query = (file_stream(spark, root, max_files_per_trigger).writeStream
-             .foreachBatch(reload).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+        touched = landing.stamp_paths(batch.select("path")).where("candidate").select("load_date").distinct().collect()
+        if touched:
+            reload_dates(landed, sorted(r[0] for r in touched), tables, f"{checkpoint}-merged/{batch_id}")
+        done["batches"] += 1
+
+    query = stream.writeStream.foreachBatch(reload).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     if stop_after_batches is None:
         query.awaitTermination()
     else:
-        while query.isActive and processed["n"] < stop_after_batches:
+        while query.isActive and done["batches"] < stop_after_batches:
             query.awaitTermination(0.2)
         query.stop()
-    return query
-
-
-def reload_dates(spark: SparkSession, root: str, dates: list[dt.date], tables: CatalogTables, label: str) -> None:
-    """Reload whole dates from the landed files into the ODS table, then refresh their marts."""
-    folders = [f"{root}/{landing.date_folder(d)}" for d in dates]
-    lines = landing.read_landed_lines(spark, folders)
-    lines = lines.withColumn("path", F.regexp_extract("path", r"(" + landing.DEFAULT_PREFIX + r".*)$", 1))
-    staged, accepted = daily.stage_lines(spark, tables, lines, label)
-    daily.quarantine(tables, staged)
-    ok = staged.where(F.col("parse_status") == parse.OK)
-    loaded = sorted(r[0] for r in ok.select("load_date").distinct().collect())
-    if not loaded:
-        return
-    target = tables.read_dates("ods", loaded)
-    merged = daily._materialize(spark, tables, ods_ops.merge_dates(target, snapshot_rows(ok)), label)
-    tables.replace_dates("ods", merged, loaded)
-    daily.refresh_marts(spark, tables.read_dates("ods", loaded), loaded, tables)
-
-
-def _accepted(files: DataFrame) -> DataFrame:
-    lines = split_lines(files)
-    return parse.classify(lines, carry=("modified_at",)).where(F.col("status") == parse.OK)
 
 
-def _complete_to_table(df: DataFrame, table_path: str, checkpoint: str, max_files: int | None):
-    def write(batch: DataFrame, _: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    q = (df.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def status_counts(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Running accepted-record counts per (load_date, status), checkpointed; returns the final table."""
-    acc = _accepted(file_stream(spark, root, max_files))
-    fields = normalize.extract_fields(acc)
-    counts = fields.groupBy("load_date", "status").agg(F.count(F.lit(1)).alias("records"))
-    _complete_to_table(counts, out, checkpoint, max_files)
-    return spark.read.parquet(out)
-
-
-def first_arrivals(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Each record id's first record in arrival order (modified_at, path, line_no)."""
-    acc = _accepted(file_stream(spark, root, max_files))
-    fields = normalize.extract_fields(acc)
-    first = fields.groupBy("record_id").agg(
-        F.min(F.struct("modified_at", "path", "line_no", "load_date")).alias("f"))
-    _complete_to_table(first, out, checkpoint, max_files)
-    return spark.read.parquet(out).select(
-        "record_id", F.col("f.path").alias("first_path"), F.col("f.line_no").alias("first_line_no"),
-        F.col("f.load_date").alias("first_load_date"), F.col("f.modified_at").alias("first_arrival"))
-
-
-def new_fields(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Each top-level field name's first arrival and how many accepted records hold it."""
-    acc = _accepted(file_stream(spark, root, max_files))
-    keys = acc.select("path", "line_no", "modified_at", F.explode(
-        F.map_keys(F.try_variant_get("v", "$", "map<string,variant>"))).alias("field"))
-    per = keys.groupBy("field").agg(F.min(F.struct("modified_at", "path", "line_no")).alias("f"),
-                                    F.count(F.lit(1)).alias("records"))
-    _complete_to_table(per, out, checkpoint, max_files)
-    return spark.read.parquet(out).select("field", F.col("f.path").alias("first_path"),
-                                          F.col("f.modified_at").alias("first_arrival"), "records")
-
-
-def reject_monitor(spark: SparkSession, root: str, alerts: str, checkpoint: str, max_files: int | None = None,
-                   threshold: float = 0.01) -> DataFrame:
-    """Per arriving file: lines, rejected lines and an alert above ``threshold``; appended as files land."""
-    files = file_stream(spark, root, max_files)
-    lines = split_lines(files)
-    classified = parse.classify(lines, carry=("modified_at",))
-    per = classified.groupBy("path", "modified_at").agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("status").isin(*parse.REJECTED), 1)).alias("rejected"))
-    flagged = per.withColumn("alert", F.col("rejected") > F.col("lines") * threshold)
-
-    def write(batch: DataFrame, _: int) -> None:
-        batch.write.mode("append").parquet(alerts)
-
-    q = (flagged.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(alerts)
-
-
-def late_files(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Files landing for a load date older than one already seen; their dates need a reload.
-
-    Keeps the greatest load date seen so far in a one-row state table next to the output, so
-    the check spans micro-batches and restarts.
+def reload_dates(landed: Callable[[list[dt.date]], DataFrame], dates: list[dt.date], tables: CatalogTables, merged: str) -> None:
+    """Reload whole dates into the ODS, then refresh their marts.
+
+    The new partitions are first written to ``merged``. If a run stops while it replaces the old
+    ones, the next run finds them there and only repeats the replacement.
+    """
+    spark = tables.spark
+    if not CatalogTables(spark, merged).exists("_SUCCESS"):
+        staged, _ = daily.stage_lines(spark, tables, landed(dates), "stream")
+        daily.quarantine(tables, staged)
+        ok = staged.where(F.col("parse_status") == parse.OK)
+        target = tables.read_dates("ods", [r[0] for r in ok.select("load_date").distinct().collect()])
+        ods_ops.merge_dates(target, snapshot_rows(ok)).write.mode("overwrite").parquet(merged)
+    rows = spark.read.parquet(merged)
+    loaded = sorted(r[0] for r in rows.select("load_date").distinct().collect())
+    if loaded:
+        tables.replace_dates("ods", rows, loaded)
+        daily.refresh_marts(spark, tables.read_dates("ods", loaded), loaded, tables)
+
+
+def _summaries(stream: DataFrame, out: str, checkpoint: str, summarize: Callable[[DataFrame], DataFrame],
+               alert: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Write ``summarize`` of every micro-batch to ``out``; returns the summaries of all batches.
+
+    ``alert(earlier, new)`` picks what to report at once; its rows go to ``<out>-alerts``.
     """
-    state_path = out.rstrip("/") + "_state"
-    files = file_stream(spark, root, max_files).select("path", "modified_at")
-
-    def check(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-        stamped = landing.stamp_paths(batch).where("candidate").select("path", "load_date", "modified_at")
-        try:
-            prior = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id).orderBy(
-                F.col("batch_id").desc()).limit(1).select("max_seen_date")
-        except Exception:
-            prior = spark.createDataFrame([], "max_seen_date date")
-        before = Window.orderBy("modified_at", "path").rowsBetween(Window.unboundedPreceding, -1)
-        seen = stamped.crossJoin(F.broadcast(prior.agg(F.max("max_seen_date").alias("_prior"))))
-        seen = seen.withColumn("max_seen_date", F.greatest(F.max("load_date").over(before), F.col("_prior")))
-        late = seen.where(F.col("load_date") < F.col("max_seen_date")).select(
-            "path", "load_date", "modified_at", "max_seen_date",
-            F.datediff("max_seen_date", "load_date").alias("days_behind"), F.lit(batch_id).alias("batch_id"))
-        late.write.mode("append").parquet(out)
-        new_max = seen.agg(F.greatest(F.max("load_date"), F.max("_prior")).alias("max_seen_date"))
-        new_max.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(state_path)
-
-    q = files.writeStream.foreachBatch(check).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    try:
-        return spark.read.parquet(out).dropDuplicates(["path"]).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], "path string, load_date date, modified_at timestamp, max_seen_date date, days_behind int")
+    spark, schema = stream.sparkSession, summarize(stream).schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/batch=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarize(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if alert:
+            parts = spark.read.parquet(out)
+            alert(parts.where(F.col("batch") < batch_id), parts.where(F.col("batch") == batch_id)).drop("batch").write.mode(
+                "overwrite").parquet(f"{out}-alerts/batch={batch_id}")
+
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
+    return spark.read.parquet(out).drop("batch")
+
+
+def _accepted(lines: DataFrame) -> DataFrame:
+    return parse.classify(lines, carry=("modified_at",)).where(F.col("status") == parse.OK)
+
+
+def status_counts(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Accepted records per load date and status, repeats included."""
+    parts = _summaries(lines, out, checkpoint, lambda batch: normalize.extract_fields(_accepted(batch)).groupBy(
+        "load_date", "status").agg(F.count("*").alias("records")))
+    return parts.groupBy("load_date", "status").agg(F.sum("records").alias("records"))
+
+
+def first_arrivals(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Each record id's first record in order of arrival, path and line; new ids are also alerts."""
+    parts = _summaries(
+        lines, out, checkpoint, lambda batch: normalize.extract_fields(_accepted(batch)).groupBy("record_id").agg(
+            F.min(F.struct("modified_at", "path", "line_no", "load_date")).alias("first")),
+        lambda earlier, new: new.join(earlier, "record_id", "left_anti"))
+    return parts.groupBy("record_id").agg(F.min("first").alias("first")).select(
+        "record_id", F.col("first.path").alias("first_path"), F.col("first.line_no").alias("first_line_no"),
+        F.col("first.load_date").alias("first_load_date"), F.col("first.modified_at").alias("first_arrival"))
+
+
+def new_fields(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Each top-level field's first arrival and number of records; fields not seen before are alerts."""
+    names = F.explode(F.map_keys(F.try_variant_get("v", "$", "map<string,variant>"))).alias("field")
+    parts = _summaries(
+        lines, out, checkpoint, lambda batch: _accepted(batch).select("path", "line_no", "modified_at", names).groupBy("field").agg(
+            F.min(F.struct("modified_at", "path", "line_no")).alias("first"), F.count("*").alias("records")),
+        lambda earlier, new: new.join(earlier, "field", "left_anti"))
+    return parts.groupBy("field").agg(F.min("first").alias("first"), F.sum("records").alias("records")).select(
+        "field", F.col("first.path").alias("first_path"), F.col("first.modified_at").alias("first_arrival"), "records")
+
+
+def reject_monitor(lines: DataFrame, out: str, checkpoint: str, threshold: float = 0.01) -> DataFrame:
+    """Lines and rejected lines per file; files above ``threshold`` are alerts."""
+    def totals(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("path", "modified_at").agg(F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected")).withColumn(
+            "alert", F.col("rejected") > F.col("lines") * threshold)
+
+    parts = _summaries(
+        lines, out, checkpoint, lambda batch: parse.classify(batch, carry=("modified_at",)).groupBy("path", "modified_at").agg(
+            F.count("*").alias("lines"), F.count(F.when(F.col("status").isin(*parse.REJECTED), 1)).alias("rejected")),
+        lambda earlier, new: totals(earlier.unionByName(new)).where("alert").join(new, "path", "left_semi"))
+    return totals(parts)
+
+
+def late_files(files: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Files that land for a load date older than one already seen; they are alerts, to reload their dates."""
+    parts = _summaries(
+        files, out, checkpoint, lambda batch: landing.stamp_paths(batch).where("candidate").select("path", "load_date", "modified_at"),
+        lambda earlier, new: _late(earlier.unionByName(new)).join(new, "path", "left_semi"))
+    return _late(parts)
+
+
+def _late(files: DataFrame) -> DataFrame:
+    files = files.groupBy("path", "load_date").agg(F.min("modified_at").alias("modified_at"))
+    # One row, with one entry per load date.
+    days = files.groupBy("load_date").agg(F.min(F.struct("modified_at", "path")).alias("first")).agg(
+        F.collect_list(F.struct("load_date", "first")).alias("days"))
+    seen = F.filter("days", lambda d: (d["load_date"] > F.col("load_date")) & (d["first"] < F.struct("modified_at", "path")))
+    late = files.crossJoin(F.broadcast(days)).withColumn("max_seen_date", F.array_max(F.transform(seen, lambda d: d["load_date"])))
+    return late.where("max_seen_date is not null").select(
+        "path", "load_date", "modified_at", "max_seen_date", F.datediff("max_seen_date", "load_date").alias("days_behind"))
