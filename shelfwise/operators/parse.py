@@ -32,7 +32,8 @@ def classify(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
              dataset: str = landing.DEFAULT_DATASET, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every line of a candidate batch file with ``status``, ``record`` and the parsed ``v``.
 
-    Columns: path, line_no, load_date, batch_time, status, record, v (VARIANT, null unless ok).
+    Columns: path, line_no, load_date, batch_time, status, record, v (VARIANT, null unless ok) and
+    rejected_text (the line, if rejected).
     Lines of other files (malformed folders, temporary or hidden names) are left out. Columns
     named in ``carry`` are passed through.
     """
@@ -61,6 +62,7 @@ def classify(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
         "path", "line_no", "load_date", "batch_time", *carry, "status",
         F.when(F.col("status") == OK, F.col("_t")).alias("record"),
         F.when(F.col("status") == OK, F.try_variant_get("_w", "$[0]", "variant")).alias("v"),
+        F.when(F.col("status").isin(*REJECTED), F.col("_t")).alias("rejected_text"),
     )
 
 
@@ -72,13 +74,11 @@ def parse_jsonl(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX) -> DataF
 def accepted(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
              dataset: str = landing.DEFAULT_DATASET) -> DataFrame:
     """Only the accepted records: path, line_no, load_date, batch_time, record, v."""
-    return classify(lines, prefix, dataset).where(F.col("status") == OK).drop("status")
+    return classify(lines, prefix, dataset).where(F.col("status") == OK).drop("status", "rejected_text")
 
 
 def write_quarantine(classified: DataFrame, path: str) -> None:
-    """Append rejected lines with their reason, partitioned by load date."""
-    (
-        classified.where(F.col("status").isin(*REJECTED))
-        .select("path", "line_no", "status", "load_date")
-        .write.mode("append").partitionBy("load_date").parquet(path)
-    )
+    """Replace the quarantine of every date with rejected lines, each with its reason and text."""
+    (classified.where(F.col("status").isin(*REJECTED))
+     .select("path", "line_no", "status", F.col("rejected_text").alias("line"), "load_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(path))

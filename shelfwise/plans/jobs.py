@@ -76,10 +76,8 @@ def parse_jsonl(spark, source_dir):
     """Parse every landed line; rejected lines are also written to a quarantine folder."""
     _ready(spark)
     tables = _tables(spark, "parse")
-    out = parse.parse_jsonl(lines(spark, source_dir))
-    (out.where(F.col("status").isin(*parse.REJECTED)).select("path", "line_no", "status", "load_date")
-     .write.partitionBy("load_date").parquet(tables.path("quarantine")))
-    return out
+    parse.write_quarantine(parse.classify(lines(spark, source_dir)), tables.path("quarantine"))
+    return parse.parse_jsonl(lines(spark, source_dir))
 
 
 def normalize_records(spark, source_dir):

@@ -52,3 +52,11 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 300).selectExpr("id as u", "id + 1 as v").unionByName(spark.createDataFrame([(900, 901)], "u long, v long"))
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {i: 1 for i in range(1, 301)} | {900: 900, 901: 900}
+
+
+def test_quarantine_keeps_the_line_and_reruns_replace_it(spark, scratch):
+    rows = lines_df(spark, ['{"id": 1}', "[1]", '{"id": '])
+    for _ in range(2):
+        parse.write_quarantine(parse.classify(rows), scratch + "/quarantine")
+    found = spark.read.parquet(scratch + "/quarantine").orderBy("line_no").select("line_no", "status", "line").collect()
+    assert [tuple(r) for r in found] == [(2, "not_object", "[1]"), (3, "malformed", '{"id":')]
