@@ -142,3 +142,21 @@ UNION ALL
 SELECT load_date, status, CAST(count(*) AS BIGINT) FROM ods_prior
 WHERE load_date BETWEEN DATE '2024-02-25' AND DATE '2024-03-05' GROUP BY load_date, status
 """
+
+
+def rollup_check(summary: DataFrame, daily: DataFrame) -> DataFrame:
+    """The stored summary mart, summed over years, against the stored daily counts."""
+    sides = summary.select("load_date", "status", F.col("record_count").alias("s"), F.lit(0).alias("d")).unionByName(
+        daily.select("load_date", "status", F.lit(0).alias("s"), F.col("record_count").alias("d")))
+    return sides.groupBy("load_date", "status").agg(
+        F.coalesce(F.sum("s"), F.lit(0)).alias("summary_count"), F.coalesce(F.sum("d"), F.lit(0)).alias("daily_count")).withColumn(
+        "diff", F.col("summary_count") - F.col("daily_count"))
+
+
+ROLLUP_CHECK_SQL = """
+SELECT load_date, status, CAST(sum(s) AS BIGINT) AS summary_count, CAST(sum(d) AS BIGINT) AS daily_count,
+       CAST(sum(s) - sum(d) AS BIGINT) AS diff
+FROM (SELECT load_date, status, record_count AS s, 0 AS d FROM summary_counts_prior
+      UNION ALL SELECT load_date, status, 0, record_count FROM status_counts_prior)
+GROUP BY load_date, status
+"""

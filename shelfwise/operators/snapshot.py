@@ -45,3 +45,17 @@ def fields_differ(a: str, b: str, fields: Sequence[str] = SNAPSHOT_FIELDS) -> Co
     for f in fields:
         out = out | ~F.col(f"{a}{f}").eqNullSafe(F.col(f"{b}{f}"))
     return out
+
+
+def restated_rows(records: DataFrame) -> DataFrame:
+    """One row per id and day, each batch under the day whose catalog it holds.
+
+    A batch runs just after its day has ended, so it holds the catalog of the day before its batch
+    time, whatever folder it was stored in. Of several rows the latest batch wins, then the latest
+    update, then the last line.
+    """
+    kept = ["title", "status", "last_chapter", "year", "tags", "load_date"]
+    day = F.coalesce(F.date_sub(F.to_date("batch_time"), 1), F.col("load_date"))
+    best = records.groupBy(day.alias("snapshot_date"), "record_id").agg(
+        F.max(F.struct("batch_time", "updated_at", "path", "line_no", *kept)).alias("best"))
+    return best.select("snapshot_date", "record_id", *[f"best.{c}" for c in [*kept[:-1], "updated_at", "load_date"]])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import session as sw
 from shelfwise.operators import marts, normalize as norm, ods as ods_ops, parse
-from shelfwise.operators.snapshot import snapshot_rows
+from shelfwise.operators.snapshot import restated_rows, snapshot_rows
 from shelfwise.plans import daily
 from shelfwise.plans.tables import CatalogTables
 from shelfwise.sources import landing
@@ -575,3 +575,29 @@ def dashboard_refresh(spark, source_dir):
     path = sw.new_run_dir(spark, "dashboard") + "/charts"
     out.write.partitionBy("chart").parquet(path)
     return spark.read.parquet(path).select("chart", "load_date", "status", "year", "value")
+
+
+def failed_run_errors(spark, source_dir):
+    _ready(spark)
+    return api_replay.failed_runs(responses(spark, source_dir))
+
+
+def mart_rollup_check(spark, source_dir):
+    _ready(spark)
+    return marts.rollup_check(table(spark, source_dir, "summary_counts_prior"), table(spark, source_dir, "status_counts_prior"))
+
+
+def restated_snapshot_history(spark, source_dir):
+    """Daily snapshots by the day each batch describes, written as a history table."""
+    _ready(spark)
+    path = _tables(spark, "restated").path("history/restated")
+    restated_rows(normalized(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def backfill_report(spark, source_dir, start="2024-02-25", end="2024-04-05"):
+    """Backfill a range and list its dates that had nothing to load."""
+    _ready(spark)
+    tables, ods = _tables(spark, "backfill"), ods_prior(spark, source_dir)
+    _, missing = daily.backfill(spark, lines(spark, source_dir), ods, start, end, tables)
+    return daily.report_nothing_to_load(spark, missing, table(spark, source_dir, "raw_files"), ods, tables)

@@ -23,7 +23,7 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def duck_rows(source_dir, sql, tables=("ods_prior", "status_counts_prior", "raw_files", "api_responses")):
+def duck_rows(source_dir, sql, tables=("ods_prior", "status_counts_prior", "summary_counts_prior", "raw_files", "api_responses")):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in tables:
