@@ -3,7 +3,7 @@
 When a record id appears several times on one load date (two extraction jobs, reruns, late
 files), the kept copy has the latest batch time, then the latest update time (nulls last),
 then the greatest path, then the greatest line number. The choice is a ``max`` over a struct,
-so it is a hash aggregate with a map-side partial step: a hot id that fills a tenth of every
+so it is an aggregate with a map-side partial step: a hot id that fills a tenth of every
 page is reduced inside each map task before anything is shuffled.
 """
 
