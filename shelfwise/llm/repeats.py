@@ -2,39 +2,53 @@
 
 A passage is a run of ``length`` symbols, words or bytes. Every run of that length picks the short
 piece in it with the smallest hash as its anchor, so equal runs pick equal anchors. Neighbouring
-runs with one anchor form a span. Spans that occur twice are repeated as a whole; only where an
-anchor occurs with different surroundings are single runs compared. All comparisons are counts by
-hash that Spark combines before each shuffle, so a passage in a third of all documents is no
-harder than one in two.
+runs with one anchor form a span. Equal spans are counted, so that copies of a passage, however
+many, are looked at once. Where an anchor occurs with different surroundings, the pieces of text
+around it meet in a shard, and an index of the shard finds the runs that it holds twice: a suffix
+automaton for words, a family of suffix arrays for bytes. Shards have a bounded size; around
+anchors with more surroundings than that, runs are counted by hash, which Spark combines before
+the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.automata import repeated_words
 from shelfwise.llm.columns import mark_listed
+from shelfwise.llm.suffix_levels import repeated_bytes
 from shelfwise.session import staged
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PLACE_BITS = np.uint64(28)
+SHARD_PIECES = 256
 
 
-def word_codes(text: bytes) -> np.ndarray:
+class Symbols(NamedTuple):
+    """How texts are read: cut into symbols, hashed symbol by symbol, joined again, and indexed."""
+
+    split: Callable[[bytes], bytes | list[bytes]]
+    codes: Callable[[bytes | list[bytes]], np.ndarray]
+    join: Callable[[bytes | list[bytes]], bytes]
+    repeated: Callable[[list[bytes], int], list[np.ndarray]]
+
+
+def _word_codes(found: list[bytes]) -> np.ndarray:
     from xxhash import xxh64_intdigest
 
-    found = text.split()
     return np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
 
 
-def byte_codes(text: bytes) -> np.ndarray:
-    return _BYTE_CODES[np.frombuffer(text, np.uint8)]
+WORDS = Symbols(bytes.split, _word_codes, b" ".join, repeated_words)
+BYTES = Symbols(bytes, lambda text: _BYTE_CODES[np.frombuffer(text, np.uint8)], bytes, repeated_bytes)
 
 
 class Hashes:
@@ -91,13 +105,13 @@ def _frame(**columns) -> pd.DataFrame:
     return pd.DataFrame({k: v.view(np.int64) if v.dtype == np.uint64 else v for k, v in columns.items()})
 
 
-def repeated_runs(docs: DataFrame, codes_of: Callable[[bytes], np.ndarray], length: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, symbols: Symbols, length: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """``key, starts, ends``: the symbol ranges of each text of ``docs(key, text)`` that occur elsewhere too."""
 
     def find_spans(batches):
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                if found := spans(codes_of(text), length):
+                if found := spans(symbols.codes(symbols.split(text)), length):
                     yield _frame(key=np.full(len(found["first"]), key), **found)
 
     found = staged(docs.mapInPandas(_gathered(find_spans), ", ".join(
@@ -108,30 +122,60 @@ def repeated_runs(docs: DataFrame, codes_of: Callable[[bytes], np.ndarray], leng
     whole = found.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
         "key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
-    # Anchors with several surroundings: compare run by run, one text for each kind of span, on the
-    # sides that occur twice.
+    # Anchors with several surroundings: one text for each kind of span goes on, cut into the two
+    # pieces whose runs hold one side in full. Pieces meet by that side.
     sides = kinds.where("kinds > 1").select("n", "one.*").select("key", "n", F.inline(F.array(
         F.struct(F.col("left").alias("side"), F.col("first").alias("low"), F.least("turn", "last").alias("high")),
         F.struct(F.col("right").alias("side"), F.greatest("first", F.col("turn") + 1).alias("low"), F.col("last").alias("high"))))).where("low <= high")
-    common = sides.groupBy("side").agg(F.sum("n").alias("m")).where("m > 1").select("side")
-    open_spans = staged(sides.join(common, "side").groupBy("key").agg(
-        F.collect_list(F.struct("low", "high", "n")).alias("open")), "open-spans")
+    shared = sides.groupBy("side").agg(F.count("*").alias("pieces")).where("pieces > 1").select(
+        "side", (F.col("pieces") > shard_pieces).alias("crowded"))
+    open_spans = staged(sides.join(shared, "side").groupBy("key").agg(
+        F.collect_list(F.struct("side", "low", "high", "n", "crowded")).alias("open")), "open-spans")
 
-    def find_runs(batches):
+    def cut_pieces(batches):
         for batch in batches:
             for key, text, rows in zip(batch["key"], batch["text"], batch["open"]):
-                hashes = Hashes(codes_of(text))
-                start = np.concatenate([np.arange(r["low"], r["high"] + 1) for r in rows])
-                weight = np.concatenate([np.full(r["high"] + 1 - r["low"], min(2, r["n"])) for r in rows])
-                yield _frame(key=np.full(len(start), key), run=hashes.of(start, start + length), start=start, weight=weight)
+                found = symbols.split(text)
+                pieces = [(r["side"], r["low"], symbols.join(found[r["low"]:r["high"] + length])) for r in rows if not r["crowded"]]
+                if pieces:
+                    yield pd.DataFrame(pieces, columns=["meet", "start", "piece"]).assign(key=key, weight=1)
+                if crowded := [r for r in rows if r["crowded"]]:
+                    start = np.concatenate([np.arange(r["low"], r["high"] + 1) for r in crowded])
+                    weight = np.concatenate([np.full(r["high"] + 1 - r["low"], min(2, r["n"])) for r in crowded])
+                    runs = Hashes(symbols.codes(found)).of(start, start + length)
+                    yield _frame(key=np.full(len(start), key), meet=runs, start=start, weight=weight).assign(piece=None)
+
+    def search_shards(batches):
+        for rows in _shards(batches):
+            for key, start, at in zip(rows["key"], rows["start"], symbols.repeated(rows["piece"].tolist(), length)):
+                if len(at):
+                    cuts = np.flatnonzero(np.diff(at) > 1)
+                    first, last = at[np.r_[0, cuts + 1]], at[np.r_[cuts, len(at) - 1]]
+                    yield pd.DataFrame({"key": key, "start": start + first, "end": start + last + length})
 
     opened = mark_listed(docs, open_spans).where("listed").drop("listed")
-    runs = opened.dropDuplicates(["key"]).join(open_spans, "key").mapInPandas(
-        _gathered(find_runs), "key long, run long, start long, weight long")
-    runs = staged(runs, "runs")
-    twice = runs.groupBy("run").agg(F.sum("weight").alias("n")).where("n > 1").select("run")
-    single = runs.join(twice, "run").select("key", "start", (F.col("start") + length).alias("end"))
-    return whole.unionByName(single).groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    met = staged(opened.dropDuplicates(["key"]).join(open_spans, "key").mapInPandas(
+        _gathered(cut_pieces), "key long, meet long, start long, weight long, piece binary"), "pieces")
+    shards = met.where("piece is not null").select("meet", "key", "start", "piece").repartition("meet").sortWithinPartitions("meet")
+    partly = shards.mapInPandas(_gathered(search_shards), "key long, start long, end long")
+    runs = met.where("piece is null")
+    twice = runs.groupBy("meet").agg(F.sum("weight").alias("n")).where("n > 1").select("meet")
+    single = runs.join(twice, "meet").select("key", "start", (F.col("start") + length).alias("end"))
+    return whole.unionByName(partly).unionByName(single).groupBy("key").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+
+
+def _shards(batches):
+    """The rows of each shard, from batches sorted by ``meet``."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        cuts = np.flatnonzero(np.diff(rows["meet"].to_numpy())) + 1
+        for a, b in zip(np.r_[0, cuts[:-1]], cuts):
+            yield rows.iloc[a:b]
+        held = rows.iloc[cuts[-1] if len(cuts) else 0:]
+    if held is not None and len(held):
+        yield held
 
 
 def _gathered(find, rows: int = 200_000):
@@ -159,12 +203,12 @@ def covered(n: int, starts, ends) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _cut(docs: DataFrame, codes_of, length: int, keep) -> DataFrame:
+def _cut(docs: DataFrame, symbols: Symbols, length: int, keep, **options) -> DataFrame:
     added = ("kept", "n_symbols", "n_removed", "n_runs")
     data = F.coalesce("text", F.lit("")).cast("binary")
     others = [c for c in docs.columns if c != "text"]
     packed = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    runs = staged(repeated_runs(packed.select("key", data.alias("text")), codes_of, length), "ranges")
+    runs = staged(repeated_runs(packed.select("key", data.alias("text")), symbols, length, **options), "ranges")
 
     @F.pandas_udf("kept binary, n_symbols long, n_removed long, n_runs long")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -192,16 +236,16 @@ def _bytes(text: bytes):
     return len(text), lambda keep: np.frombuffer(text, np.uint8)[keep].tobytes()
 
 
-def without_repeated_words(docs: DataFrame, length: int = 35) -> DataFrame:
+def without_repeated_words(docs: DataFrame, length: int = 35, **options) -> DataFrame:
     """``docs`` plus ``kept`` (the words left, joined by spaces), ``n_symbols``, ``n_removed`` and ``n_runs``.
 
     Removes every word in a run of ``length`` words that starts at another place too, in the same or
     another document. Runs are judged on the input. Null and short texts lose nothing; repeated rows
     count as copies of each other. Input columns named like the added ones are replaced.
     """
-    return _cut(docs, word_codes, length, _words)
+    return _cut(docs, WORDS, length, _words, **options)
 
 
-def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeated_bytes(docs: DataFrame, length: int = 400, **options) -> DataFrame:
     """Like ``without_repeated_words``, over the UTF-8 bytes of the texts; ``kept`` may split a character."""
-    return _cut(docs, byte_codes, length, _bytes)
+    return _cut(docs, BYTES, length, _bytes, **options)

@@ -59,12 +59,13 @@ def test_bpe_equals_tiktoken_and_round_trips(docs):
         assert bytes(r.decoded) == text.encode()
 
 
+@pytest.mark.parametrize("shard_pieces", [1, 256])
 @pytest.mark.parametrize("cut, split, length", [(repeats.without_repeated_words, lambda b: tuple(b.split()), 35),
                                                 (repeats.without_repeated_bytes, tuple, 400)])
-def test_repeated_passages(docs, cut, split, length):
+def test_repeated_passages(docs, cut, split, length, shard_pieces):
     texts = {i: split((t or "").encode()) for i, t in enumerate(_texts())}
     seen = Counter(t[i:i + length] for t in texts.values() for i in range(len(t) - length + 1))
-    for i, r in _rows(cut(docs, length)).items():
+    for i, r in _rows(cut(docs, length, shard_pieces=shard_pieces)).items():
         t = texts[i]
         gone = {k for j in range(len(t) - length + 1) if seen[t[j:j + length]] > 1 for k in range(j, j + length)}
         assert (r.n_symbols, r.n_removed) == (len(t), len(gone))
