@@ -42,3 +42,15 @@ def mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     listed = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
     return rows.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket", "left").withColumn(
         "listed", listed).drop("bucket", "bits")
+
+
+def with_keys_in(rows: DataFrame, counted: DataFrame, keys: list[str], most_broadcast: int = 1000) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``counted(*keys, n)``, where ``n`` is the number of rows with these keys.
+
+    Keys that hold over one in ``most_broadcast`` of the rows are fewer than that, so they are
+    broadcast, and their rows stay where they are; only the other rows are shuffled.
+    """
+    limit = rows.count() / most_broadcast
+    frequent = F.broadcast(counted.where(F.col("n") > limit).select(*keys))
+    others = counted.where(F.col("n") <= limit).select(*keys)
+    return rows.join(frequent, keys, "left_semi").unionByName(rows.join(frequent, keys, "left_anti").join(others, keys, "left_semi"))

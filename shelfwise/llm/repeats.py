@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.automata import repeated_words
-from shelfwise.llm.columns import mark_listed
+from shelfwise.llm.columns import mark_listed, with_keys_in
 from shelfwise.llm.suffix_levels import repeated_bytes
 from shelfwise.session import staged
 
@@ -119,7 +119,7 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, length: int, shard_pieces:
     kinds = found.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "turn", "left", "right")).alias("one"))
     kinds = staged(kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).withColumnRenamed("anchor", "a"),
                               F.expr("anchor = a and (n > 1 or kinds > 1)")).drop("a"), "span-kinds")
-    whole = found.join(kinds.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
+    whole = with_keys_in(found, kinds.where("n > 1"), ["anchor", "span"]).select(
         "key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
     # Anchors with several surroundings: one text for each kind of span goes on, cut into the two
@@ -159,8 +159,8 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, length: int, shard_pieces:
     shards = met.where("piece is not null").select("meet", "key", "start", "piece").repartition("meet").sortWithinPartitions("meet")
     partly = shards.mapInPandas(_gathered(search_shards), "key long, start long, end long")
     runs = met.where("piece is null")
-    twice = runs.groupBy("meet").agg(F.sum("weight").alias("n")).where("n > 1").select("meet")
-    single = runs.join(twice, "meet").select("key", "start", (F.col("start") + length).alias("end"))
+    twice = runs.groupBy("meet").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).where("weight > 1")
+    single = with_keys_in(runs, twice, ["meet"]).select("key", "start", (F.col("start") + length).alias("end"))
     return whole.unionByName(partly).unionByName(single).groupBy("key").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
