@@ -2,7 +2,9 @@
 
 Each n-gram's presence is scaled by its naive Bayes log-count ratio between toxic and clean texts,
 and a logistic regression weighs the scaled features. Ratios come from the labelled texts; n-grams
-whose ratio could be chance are left out, which keeps long texts from gathering noise.
+whose shares of toxic and of clean texts could differ by chance are left out, which keeps long texts
+from gathering noise. The test of two proportions lets an n-gram in that no clean text holds, even if
+only a few toxic ones do.
 """
 
 from __future__ import annotations
@@ -70,8 +72,8 @@ def _gram_counts(batches):
     for batch in batches:
         for label in (0, 1):
             for text in batch["text"][batch["toxic"] == label]:
-                counts[label] += np.bincount(present([text], every)[1], minlength=1 << HASH_BITS)
-    at = np.flatnonzero(counts.sum(0) >= 2)
+                counts[label, present([text], every)[1]] += 1
+    at = np.flatnonzero(counts.sum(0))
     yield pd.DataFrame({"gram": at, "clean": counts[0][at], "toxic": counts[1][at]})
 
 
@@ -109,8 +111,10 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model
     counts = rows.mapInPandas(_gram_counts, "gram long, clean long, toxic long").groupBy("gram").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    spread = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    best = counts.select("gram", ratio.alias("ratio"), F.abs(ratio / spread).alias("sure")).where("sure > 4").orderBy(
+    share = (F.col("toxic") + F.col("clean")) / (toxic + clean)
+    spread = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    sure = F.abs(F.try_divide(F.col("toxic") / toxic - F.col("clean") / clean, spread))
+    best = counts.select("gram", ratio.alias("ratio"), sure.alias("sure")).where("sure > 4").orderBy(
         F.desc("sure"), "gram").limit(MOST_FEATURES).toPandas()
     feature[best["gram"].to_numpy()] = np.arange(len(best))
 

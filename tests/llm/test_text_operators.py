@@ -127,6 +127,17 @@ def test_toxicity_on_unseen_texts(spark):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.98 * len(scored)
 
 
+def test_toxicity_learns_insults_of_few_texts(spark):
+    rng = random.Random(6)
+    insults = ["blockhead", "nincompoop", "scumbag", "dimwit", "lowlife"]
+    rows = [(i, " ".join(rng.choice(WORDS) for _ in range(60)) + (f" {insults[i // 8 % 5]}" if i % 8 == 0 else ""), int(i % 8 == 0)) for i in range(640)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(16)
+    model = toxicity.fit(table.where("doc_id < 320"), table.select("doc_id", "toxic"))
+    scored = toxicity.with_score(table.where("doc_id >= 320"), model).collect()
+    assert sum(r.score >= 0.5 for r in scored if r.toxic) >= 36
+    assert sum(r.score >= 0.5 for r in scored if not r.toxic) <= 5
+
+
 def test_token_files_across_blocks(spark, scratch):
     import numpy as np
 
