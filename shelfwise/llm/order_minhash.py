@@ -3,6 +3,9 @@
 Every run of five words is numbered by its occurrence in the text and hashed. The hashes fall into
 bins; each bin keeps its smallest two runs, puts them back in text order and hashes the pair. Two
 texts agree on a bin if they share its smallest runs in the same order.
+
+An edit can touch every run of a text with few words. Short texts therefore have a second set of
+bins, for runs of three characters, and each character of a very long word counts as a word.
 """
 
 from __future__ import annotations
@@ -11,41 +14,54 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import let, words
+from shelfwise.llm.columns import let
 from shelfwise.session import staged
 
 RUN = 5
 KEPT = 2
-BIN_BITS = 5
+BIN_BITS = 6  # the first tells runs of characters from runs of words
+PLACE_BITS = 30  # the same for all texts, or their hashes would not compare
+SHORT_CHARS = 256
+SHORT_RUN = 3
+# Words of up to 24 characters, and the single characters of longer ones.
+UNIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,24}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 
 
 def _next(hashes: str, others: str, step: int) -> Column:
     return F.transform(F.col(hashes), lambda x, i: F.xxhash64(x, F.get(F.col(others), i + step)))
 
 
-def _pack(value: Column, place: Column, bits: Column) -> Column:
+def _pack(value: Column, place: Column) -> Column:
     """High bits of a hash and a position in one long, so that a plain sort orders by hash."""
-    return F.call_function("shiftleft", value, bits).bitwiseOR(place.cast("long"))
+    return value.bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(place.cast("long"))
+
+
+def _place(packed: Column) -> Column:
+    return packed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
 
 
-def _numbered(h: Column, bits: Column) -> Column:
-    """Hash of each run together with how often the text had it before, packed with its position."""
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+def _numbered(h: Column, n_words: Column) -> Column:
+    """Hash of each run together with how often the text had it before, packed with its position.
+
+    The first bit is set for the runs of characters, which follow the ``n_words`` runs of words.
+    """
+    def packed(value: Column, place: Column) -> Column:
+        return _pack(value, place).bitwiseAND(F.lit((1 << 63) - 1)).bitwiseOR(
+            F.when(place < n_words, F.lit(0).cast("long")).otherwise(F.lit(-1 << 63)))
 
     def from_sorted(s: Column) -> Column:
-        value = lambda x: F.get(h, x.bitwiseAND(low).cast("int"))
+        value = lambda x: F.get(h, _place(x))
         firsts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (value(F.get(s, i)) != value(F.get(s, i - 1))))
         return let(firsts, lambda f: F.flatten(F.transform(f, lambda a, j: F.transform(
             F.sequence(a, F.coalesce(F.get(f, j + 1), F.size(s)) - 1),
-            lambda i: _pack(F.xxhash64(value(F.get(s, i)), i - a), F.get(s, i).bitwiseAND(low), bits)))))
+            lambda i: packed(F.xxhash64(value(F.get(s, i)), i - a), _place(F.get(s, i)))))))
 
-    return F.when(F.size(F.array_distinct(h)) == F.size(h), F.transform(h, lambda x, i: _pack(F.xxhash64(x, F.lit(0)), i, bits))).otherwise(
-        let(F.array_sort(F.transform(h, lambda x, i: _pack(x, i, bits))), from_sorted))
+    return F.when(F.size(F.array_distinct(h)) == F.size(h), F.transform(h, lambda x, i: packed(F.xxhash64(x, F.lit(0)), i))).otherwise(
+        let(F.array_sort(F.transform(h, lambda x, i: _pack(x, i))), from_sorted))
 
 
-def _signature(v: Column, bits: Column) -> Column:
+def _signature(v: Column) -> Column:
     """One number per bin in use: the bin, then a hash of its smallest runs in text order."""
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
     bin_of = lambda x: F.shiftrightunsigned(x, 64 - BIN_BITS)
 
     def from_least(c: Column) -> Column:
@@ -53,7 +69,7 @@ def _signature(v: Column, bits: Column) -> Column:
         return F.transform(starts, lambda i: let(F.get(c, i), lambda least: F.shiftleft(bin_of(least), 32 - BIN_BITS).bitwiseOR(
             F.shiftrightunsigned(F.xxhash64(F.transform(
                 F.array_sort(F.transform(F.filter(F.slice(c, i + 1, KEPT), lambda x: bin_of(x) == bin_of(least)),
-                                         lambda x: F.struct(x.bitwiseAND(low).alias("place"), F.call_function("shiftrightunsigned", x, bits).alias("hash")))),
+                                         lambda x: F.struct(_place(x).alias("place"), F.shiftrightunsigned(x, PLACE_BITS).alias("hash")))),
                 lambda x: x["hash"])), 32 + BIN_BITS))))
 
     least = F.filter(v, lambda x, i: (i < KEPT) | (bin_of(F.get(v, i - KEPT)) != bin_of(x)))
@@ -63,24 +79,41 @@ def _signature(v: Column, bits: Column) -> Column:
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """``rows`` plus ``name``: the fingerprint of column ``text`` as an array of numbers.
 
-    Texts of one to four words count as one run; null, empty and blank texts have no numbers. Equal
+    One to four words count as one run; null, empty and blank texts have no numbers. Equal
     texts have equal fingerprints. An input column called ``name`` is replaced.
     """
     own = [c for c in rows.columns if c != name]
-    r = rows.select(F.struct(*own).alias("row"), words(F.coalesce(text, F.lit(""))).alias("w"))
+    r = rows.select(F.struct(*own).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
+    r = r.select("row", "text", F.regexp_extract_all("text", F.lit(UNIT), F.lit(0)).alias("w"))
     r = r.select("*", F.transform("w", lambda x: F.xxhash64(x)).alias("h1"))
     r = r.select("*", _next("h1", "h1", 1).alias("h2")).select("*", _next("h2", "h2", 2).alias("h4"))
-    r = r.select("row", F.slice(_next("h4", "h1", 4), 1, F.greatest(F.size("w") - (RUN - 1), F.least(F.size("w"), F.lit(1)))).alias("h"))
-    r = r.select("*", F.length(F.bin(F.size("h"))).alias("bits"))
-    r = r.select("row", "bits", F.sort_array(_numbered(F.col("h"), F.col("bits"))).alias("v"))
-    return r.select(*[F.col("row")[c].alias(c) for c in own], _signature(F.col("v"), F.col("bits")).alias(name))
+    r = r.select("row", "text", F.slice(_next("h4", "h1", 4), 1, F.greatest(F.size("w") - (RUN - 1), F.least(F.size("w"), F.lit(1)))).alias("h"))
+    short = (F.size("h") > 0) & (F.length("text") <= SHORT_CHARS)
+    of_characters = F.transform(F.sequence(F.lit(1), F.greatest(F.length("text") - (SHORT_RUN - 1), F.lit(1))),
+                                lambda i: F.xxhash64(F.substring(F.col("text"), i, F.lit(SHORT_RUN)), F.lit(SHORT_RUN)))
+    r = r.select("row", F.size("h").alias("n_words"), F.when(short, F.concat("h", of_characters)).otherwise(F.col("h")).alias("h"))
+    r = r.select("row", F.sort_array(_numbered(F.col("h"), F.col("n_words"))).alias("v"))
+    return r.select(*[F.col("row")[c].alias(c) for c in own], _signature(F.col("v")).alias(name))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of the bins in use on which two fingerprints agree; 1 for two without any."""
-    bins = lambda c: F.transform(c, lambda x: F.shiftrightunsigned(x, 32 - BIN_BITS))
-    used = F.size(F.array_union(bins(a), bins(b)))
-    return F.when(used == 0, F.lit(1.0)).otherwise(F.try_divide(F.size(F.array_intersect(a, b)), used))
+    """Share of the bins in use on which two fingerprints agree; 1 for two without any.
+
+    Two short texts are compared by their runs of characters, all others by their runs of words.
+    """
+    def of_characters(x: Column) -> Column:
+        return x >= F.lit(1 << 31)
+
+    def share(x: Column, y: Column) -> Column:
+        def bins(c: Column) -> Column:
+            return F.transform(c, lambda v: F.shiftrightunsigned(v, 32 - BIN_BITS))
+
+        used = F.size(F.array_union(bins(x), bins(y)))
+        return F.when(used == 0, F.lit(1.0)).otherwise(F.try_divide(F.size(F.array_intersect(x, y)), used))
+
+    both_short = F.exists(a, of_characters) & F.exists(b, of_characters)
+    return F.when(both_short, share(F.filter(a, of_characters), F.filter(b, of_characters))).otherwise(
+        share(F.filter(a, lambda x: ~of_characters(x)), F.filter(b, lambda x: ~of_characters(x))))
 
 
 def as_text(fingerprint: str) -> Column:

@@ -112,6 +112,17 @@ def test_order_matters_to_fingerprints(spark):
     assert same == 1.0 and 0 < moved < 1 and none == 0.0
 
 
+def test_edited_short_and_unspaced_texts_stay_alike(spark):
+    rng = random.Random(8)
+    unspaced = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(3000))
+    texts = ["A small river town.", "one two three four five six", " ".join(_texts()[5].split()[:40]), unspaced, "é日😀 " * 12]
+    texts += [" ".join(_texts()[5].split())[:n] for n in (256, 257, 300)]
+    rows = [(t, t[:len(t) - len(t) // 4] + ("Another text goes on from here. " * 30)[:len(t) // 4 + k]) for t in texts for k in (0, 3)]
+    table = order_minhash.with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa")
+    found = order_minhash.with_fingerprint(table, "b", "fb").select(order_minhash.likeness("fa", "fb").alias("near")).collect()
+    assert all(0.1 < r.near < 1 for r in found), found
+
+
 def test_next_row_crosses_ranges(spark):
     rows = order_minhash.with_next(spark.range(0, 500, 7).withColumnRenamed("id", "n"), "n", ["n"], parts=9).collect()
     ids = sorted(r.n for r in rows)
