@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import let, text_or_empty, words
+from shelfwise.llm.columns import WORD, let, text_or_empty, words
 
 WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
@@ -66,6 +66,8 @@ def _measured(rows: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.when(F.size("lines") == F.size(F.array_distinct("lines")), F.lit(0)).otherwise(
+            F.size("w") - F.regexp_count(F.array_join(F.array_distinct("lines"), "\n"), F.lit(WORD))).cast("long").alias("n_dup_line_words"),
         _covered_words(F.col("h8")).alias("n_repeat_words"),
         F.regexp_count("text", F.lit("!!")).cast("long").alias("n_shouts")).alias("measures"))
 
@@ -75,7 +77,9 @@ def _failures(m: Column) -> dict[str, Column]:
         "too_short": m["n_words"] < 20,
         "repeated_windows": 100 * m["n_repeat_words"] > 30 * m["n_words"],
         "symbols": 10 * m["n_symbols"] > 3 * m["n_words"],
-        "repeated_lines": (m["n_lines"] >= 4) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
+        # A few short lines come back in clean texts too: they must be most lines or hold many words.
+        "repeated_lines": (m["n_lines"] >= 4) & (10 * m["n_dup_lines"] > 3 * m["n_lines"])
+        & ((2 * m["n_dup_lines"] > m["n_lines"]) | (10 * m["n_dup_line_words"] > 3 * m["n_words"])),
         "shouting": 10 * m["n_shouts"] > 3 * m["n_words"],
         "word_length": m["word_chars"] > 100 * m["n_words"],
     }

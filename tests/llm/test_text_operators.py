@@ -49,6 +49,16 @@ def test_quality_measures(docs):
     assert quality.keep_passing(docs).columns == docs.columns
 
 
+def test_few_repeated_lines_do_not_reject(spark):
+    lines = [" ".join(WORDS[i:] + WORDS[:i]) for i in range(4)]
+    # The second and third texts are made to be bad: most lines repeat, or the repeated ones hold many words.
+    texts = ["\n".join([lines[0], "Yes.", "No.", lines[1], "Yes.", "No."]), "\n".join(lines[:2] + ["Buy now."] * 5), "\n".join(lines[:3] + lines[:2])]
+    found = _rows(quality.rule_ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    bit = 1 << quality.RULES.index("repeated_lines")
+    assert [bool(found[i].failures & bit) for i in range(3)] == [False, True, True]
+    assert [found[i].measures.n_dup_line_words for i in range(3)] == [2, 8, 2 * len(WORDS)]
+
+
 def test_bpe_equals_tiktoken_and_round_trips(docs):
     import tiktoken
 
