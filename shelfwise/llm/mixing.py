@@ -69,9 +69,11 @@ def mix(docs: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE, most
     # Sizes per source and range of keys: enough to place every budget's edge in one range.
     ranges = staged(keyed.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "mix-ranges")
     sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # Rounded before it is split into passes, so that the rest is always less than one pass.
+    budget = F.round("target").cast("long")
     plan = _targets(sources, weights, total_share, most_passes).withColumn(
-        "passes", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")).withColumn(
-        "rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
+        "passes", F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0)).cast("long")).withColumn(
+        "rest", budget - F.col("passes") * F.col("source_size"))
     running = ranges.withColumn("upto", F.sum("size").over(Window.partitionBy("source").orderBy("bucket")))
     edge = running.alias("r").join(plan.alias("p"), F.expr("r.source <=> p.source and r.upto > p.rest and r.upto - r.size <= p.rest"))
     plan = staged(plan.alias("p").join(edge.select(

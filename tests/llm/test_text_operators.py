@@ -105,6 +105,11 @@ def test_mix_fills_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_target_just_below_whole_passes(spark):
+    rows = spark.createDataFrame([(1, "a b c d e f", "s"), (2, "g h i j", "s")], "doc_id long, text string, source string")
+    assert sum(r.taken for r in mixing.mix(rows, total_share=0.97).collect()) == 10
+
+
 def test_personal_data_rules_and_marks(spark):
     # All names and numbers are made up for the test.
     text = "Ann: ann.x@mail.example.org, +1 (555) 010-2233, 10.0.0.300 10.0.0.3, card 4111 1111 1111 1111. token = \"04dbebab91ab85687d33eeaaf9ac699e\""
