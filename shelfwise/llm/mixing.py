@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.columns import WORD, text_or_empty, words
+from shelfwise.llm.columns import WORD, text_or_empty
 from shelfwise.session import staged
 
 WEIGHTS = (5, 2, 1)
@@ -100,14 +100,11 @@ def mix(docs: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE, most
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: one row per pass over a document.
 
-    A document taken in part gives one shorter copy with its first words. Documents the sample
-    leaves out, and those without a word, give no row.
+    Texts stay whole: the document at the edge of a budget is in if at least half of it fits, which
+    is nearer to the target than leaving it out. Documents the sample leaves out, and those without
+    a word, give no row.
     """
     packed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "source")
-    mixed = mix(packed, **options).where("taken > 0")
-    copies = mixed.withColumn("left", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))))
-    words_here = F.least("size", F.col("taken") - F.col("left") * F.col("size"))
-    text = F.when(words_here == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words(F.col("text")), 1, words_here.cast("int")), " "))
-    return copies.withColumn("text", text).select(
-        *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    copies = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size"))).cast("int")
+    mixed = mix(packed, **options).where("taken > 0").select("row", F.explode(F.array_repeat(F.lit(0), copies)).alias("copy"))
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -110,6 +110,16 @@ def test_target_just_below_whole_passes(spark):
     assert sum(r.taken for r in mixing.mix(rows, total_share=0.97).collect()) == 10
 
 
+def test_mixed_documents_are_whole(docs):
+    texts, rows = Counter(), mixing.mix(docs).collect()
+    for r in mixing.mixed_documents(docs).collect():
+        assert r.text in _texts()
+        texts[r.source] += len(r.text.split())
+    for source in ("a", "b", None):
+        own = [r for r in rows if r["source"] == source]
+        assert abs(texts[source] - own[0].target) <= max(r["size"] for r in own) / 2 + 1
+
+
 def test_personal_data_rules_and_marks(spark):
     # All names and numbers are made up for the test.
     text = "Ann: ann.x@mail.example.org, +1 (555) 010-2233, 10.0.0.300 10.0.0.3, card 4111 1111 1111 1111. token = \"04dbebab91ab85687d33eeaaf9ac699e\""
