@@ -20,6 +20,7 @@ from shelfwise.session import staged
 SHINGLE = 3
 RADIUS = 3
 TREE_ROWS = 8192
+_GROUP = "near_group"
 HASH_SEED = 42
 
 
@@ -100,6 +101,11 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, t
     and every two parts meet in a tree of their own. Rows with a null ``doc_id`` keep their group's
     id. Input columns named like the added ones are replaced.
     """
+    return _grouped(docs, shingle, radius, tree_rows).drop(_GROUP)
+
+
+def _grouped(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, tree_rows: int = TREE_ROWS) -> DataFrame:
+    """``near_groups`` with a number that no two groups share, even if a ``doc_id`` is in both."""
     if not 0 <= radius <= 3:
         raise ValueError("the bands find links of up to 3 bits")
     prints = staged(with_fingerprint(docs.select("doc_id", "text"), shingle).groupBy("simhash").agg(
@@ -125,10 +131,10 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, t
     component = connected_components(links).withColumnRenamed("node", "simhash")
     named = component.join(prints, "simhash")
     least = named.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    groups = prints.join(named.join(least, "component").select("simhash", "least_id"), "simhash", "left").select(
-        "simhash", F.coalesce("least_id", "first_id").alias("component_id"))
+    groups = prints.join(named.join(least, "component").select("simhash", "least_id", "component"), "simhash", "left").select(
+        "simhash", F.coalesce("least_id", "first_id").alias("component_id"), F.coalesce("component", "simhash").alias(_GROUP))
     rest = docs.drop("simhash", "component_id")
-    return with_fingerprint(rest, shingle).join(groups, "simhash").select(*rest.columns, "simhash", "component_id")
+    return with_fingerprint(rest, shingle).join(groups, "simhash").select(*rest.columns, "simhash", "component_id", _GROUP)
 
 
 def _runs(batches):
@@ -150,10 +156,8 @@ def _runs(batches):
 def one_per_group(docs: DataFrame, **options) -> DataFrame:
     """The documents whose id names their group: one of each group, with the columns of ``docs``.
 
-    Rows that repeat that id stay together only once; rows without an id stay if nothing in their
-    group has one.
+    Rows of a group that repeat that id stay only once, and so do rows without an id if nothing in
+    their group has one.
     """
     packed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    kept = near_groups(packed, **options).where("doc_id <=> component_id")
-    with_id = kept.where("doc_id is not null").dropDuplicates(["component_id"])
-    return with_id.unionByName(kept.where("doc_id is null").dropDuplicates(["simhash"])).select("row.*")
+    return _grouped(packed, **options).where("doc_id <=> component_id").dropDuplicates([_GROUP]).select("row.*")

@@ -120,6 +120,12 @@ def test_mixed_documents_are_whole(docs):
         assert abs(texts[source] - own[0].target) <= max(r["size"] for r in own) / 2 + 1
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    texts = [" ".join(random.Random(seed).choice(WORDS) for _ in range(200)) for seed in (1, 2)]
+    rows = spark.createDataFrame([(7, texts[0]), (7, texts[1]), (7, texts[1]), (None, "x"), (None, "x")], "doc_id long, text string")
+    assert sorted(r.text for r in simhash.one_per_group(rows).collect()) == sorted([*texts, "x"])
+
+
 def test_personal_data_rules_and_marks(spark):
     # All names and numbers are made up for the test.
     text = "Ann: ann.x@mail.example.org, +1 (555) 010-2233, 10.0.0.300 10.0.0.3, card 4111 1111 1111 1111. token = \"04dbebab91ab85687d33eeaaf9ac699e\""
