@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import session as sw
-from shelfwise.llm import bpe, mixing, order_minhash, pii, quality, repeats, simhash, toxicity
+from shelfwise.llm import bpe, filter_audit, lexical_search, line_dedup, mixing, order_minhash, pii, quality, repeats, simhash, toxicity
 from shelfwise.llm.columns import text_or_empty
 
 
@@ -104,3 +104,25 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                        order_minhash.as_text("own").alias("fingerprint"), order_minhash.as_text("changed").alias("edited_fingerprint"),
                        order_minhash.likeness("own", "changed").alias("near_edited"),
                        order_minhash.likeness("own", "following").alias("near_next"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    return lexical_search.best_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per source, at every place of every order."""
+    failures = filter_audit.with_failures(_documents(spark, folder, "doc_id", "text", "source"))
+    return filter_audit.order_report(filter_audit.subset_survivors(failures, spark.read.parquet(f"{folder}/labels.parquet")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each document loses because later documents hold them too."""
+    docs = _documents(spark, folder, "doc_id", "text").withColumn("text", text_or_empty("text"))
+    n_lines = F.size(F.split("text", "\n"))
+    kept = line_dedup.kept_lines(F.col("text"), F.col("keep"))
+    rows = line_dedup.with_keep_bitmap(docs).select("doc_id", n_lines.cast("long").alias("n_lines"), kept.alias("kept"))
+    return rows.select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
+                       F.sha2(F.array_join("kept", "\n"), 256).alias("kept_sha256"))
