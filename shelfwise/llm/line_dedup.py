@@ -83,7 +83,8 @@ def with_keep_bitmap(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents:
     bitmaps = staged(words.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("keep")), "line-bitmaps")
     marked = mark_listed(rows.select("row", "key"), bitmaps)
     untouched = marked.where("not listed").select("row", F.lit(None).cast(bitmaps.schema["keep"].dataType).alias("keep"))
-    joined = marked.where("listed").join(bitmaps, "key", "left").select("row", "keep")
+    # A hash join leaves the texts unsorted.
+    joined = marked.where("listed").join(bitmaps.hint("shuffle_hash"), "key", "left").select("row", "keep")
     return untouched.unionByName(joined).select(*[F.col("row")[c].alias(c) for c in own], "keep")
 
 
