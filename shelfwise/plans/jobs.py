@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import session as sw
@@ -448,23 +448,55 @@ def cross_endpoint_consistency(spark, source_dir):
     ], "primary_copies", "fallback_copies")
 
 
+def _land_recorded_runs(spark, source_dir, root):
+    """Land the successful runs under ``root`` and report the failed ones; returns (kept records, landed lines)."""
+    from shelfwise.sources import sinks
+    answers = responses(spark, source_dir)
+    kept = sw.staged(api_replay.kept_records(answers), "kept-records")
+    api_replay.failed_runs(answers).write.parquet(f"{root}/reports/failed_runs")
+    return kept, sinks.land_runs(spark, kept, api_replay.run_batches(answers), root)
+
+
 def extract_catalog_run(spark, source_dir):
-    """Replay the recorded runs and land each successful run as one JSONL batch."""
+    """Replay the recorded runs; land each successful run as a JSONL batch and report failed ones."""
     _ready(spark)
-    from shelfwise.sources import sinks
-    kept = api_replay.kept_records(responses(spark, source_dir))
-    root = sw.new_run_dir(spark, "landing")
-    sinks.land_runs(spark, kept, api_replay.run_batches(responses(spark, source_dir)), root)
-    return kept
+    return _land_recorded_runs(spark, source_dir, sw.new_run_dir(spark, "landing"))[0]
 
 
 def land_jsonl(spark, source_dir):
     """Land the kept records of each successful run and read the files back."""
     _ready(spark)
-    from shelfwise.sources import sinks
-    kept = api_replay.kept_records(responses(spark, source_dir))
-    root = sw.new_run_dir(spark, "landing")
-    return sinks.land_runs(spark, kept, api_replay.run_batches(responses(spark, source_dir)), root)
+    return _land_recorded_runs(spark, source_dir, sw.new_run_dir(spark, "landing"))[1]
+
+
+def live_api_scan_replay(spark, source_dir):
+    """Scan every recorded run again as if it were live, land it, and compare with the recorded extraction."""
+    _ready(spark)
+    from shelfwise.sources import api_scan, sinks
+    answers, root = responses(spark, source_dir), sw.new_run_dir(spark, "scan")
+    kept, failed = api_scan.replay_runs(answers)
+    kept = sw.staged(kept, "scanned-records")
+    failed.write.parquet(f"{root}/reports/failed_runs")
+    runs = answers.groupBy("run_id").agg(F.max("load_date").alias("load_date"), F.min("requested_at").alias("batch_time"))
+    sinks.land_runs(spark, kept, runs.join(failed, "run_id", "left_anti"), root)
+    scanned = kept.join(runs.select("run_id", "load_date"), "run_id")
+    expected = api_replay.kept_records(answers).select("run_id", "seq", F.struct("load_date", "page_offset", "endpoint", "record").alias("expected"))
+    same = F.struct("load_date", "page_offset", "endpoint", "record").eqNullSafe(F.col("expected"))
+    return scanned.join(expected, ["run_id", "seq"], "full_outer").select(
+        "run_id", "load_date", "seq", "page_offset", "endpoint", "tries", "record", same.alias("matches"))
+
+
+def api_to_marts_run(spark, source_dir):
+    """From the API's answers to the marts: land every run, load its dates into the ODS, refresh their marts."""
+    _ready(spark)
+    tables = _tables(spark, "chain")
+    tables.ensure()
+    landed = _land_recorded_runs(spark, source_dir, tables.root)[1]
+    lines_ = landed.select("path", (F.row_number().over(Window.partitionBy("path").orderBy("seq"))).alias("line_no"), "line")
+    days = [r[0] for r in landing.stamp_paths(landed.select("path").distinct()).select("load_date").distinct().collect()]
+    if days:
+        daily.backfill(spark, lines_, ods_prior(spark, source_dir), min(days), max(days), tables)
+    return tables.read("marts/summary").select("load_date", "year", "status", "record_count")
 
 
 # --- landing-zone listings, exports, title keys ---------------------------------------------------

@@ -23,10 +23,12 @@ def test_edited_titles_are_found(spark):
 
 
 def test_csv_keeps_empty_text_and_spaces(spark, scratch):
-    rows = spark.createDataFrame([("", None), (None, ""), ("  padded ", 'quote " and, comma'), ("two\nlines", "é")], "a string, b string")
+    rows = spark.createDataFrame([("", None), (None, ""), ("  padded ", 'quote " and, comma'), ("two\nlines", "é"), ("\\N", "\u2028")], "a string, b string")
     sinks.export_csv(rows, scratch + "/out")
     back = sinks.read_csv(spark, scratch + "/out", "a string, b string")
     assert rows.exceptAll(back).count() == 0 and back.exceptAll(rows).count() == 0
+    written = {r.value for r in spark.read.text(scratch + "/out").collect()}
+    assert {'"",', ',""'} <= written
 
 
 def test_trailing_text_is_rejected(spark):
