@@ -77,8 +77,7 @@ def accepted(lines: DataFrame, prefix: str = landing.DEFAULT_PREFIX,
     return classify(lines, prefix, dataset).where(F.col("status") == OK).drop("status", "rejected_text")
 
 
-def write_quarantine(classified: DataFrame, path: str) -> None:
-    """Replace the quarantine of every date with rejected lines, each with its reason and text."""
-    (classified.where(F.col("status").isin(*REJECTED))
-     .select("path", "line_no", "status", F.col("rejected_text").alias("line"), "load_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(path))
+def rejects(classified: DataFrame) -> DataFrame:
+    """The rejected lines with their reason and text, as kept in the quarantine."""
+    return classified.where(F.col("status").isin(*REJECTED)).select(
+        "path", "line_no", "status", F.col("rejected_text").alias("line"), "load_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.canonical import legacy_id_udf
 from shelfwise.functions.text import title_key
+from shelfwise.operators.components import connected_components
 
 
 def with_title_key(snap: DataFrame) -> DataFrame:
@@ -85,31 +86,6 @@ def near_duplicate_titles(snap: DataFrame, min_similarity: float = 0.9, bands: i
     return ordered.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Component label (smallest member id) of every node in an undirected edge list ``src, dst``.
-
-    Min-label propagation with DataFrame joins until no label changes; lineage is cut with
-    ``checkpoint()`` (the session's checkpoint directory) every round.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    # The edge list is materialized once; each round below reads only it and the labels.
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
-    rounds = 0
-    while True:
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("cand"))
-        new = labels.join(incoming, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", F.col("label"))).alias("label"))
-        rounds += 1
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-
-
 def entity_clusters(snap: DataFrame) -> DataFrame:
     """Records linked by a shared title key, or by equal non-null tags, year and last chapter on a date."""
     keyed = with_title_key(snap)
@@ -119,8 +95,6 @@ def entity_clusters(snap: DataFrame) -> DataFrame:
                                   F.col("year").cast("string"), "last_chapter").alias("g"), "record_id")
     members = by_title.unionByName(by_fp).distinct()
     hubs = members.groupBy("g").agg(F.min("record_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n >= 2")
-    edges = members.join(hubs, "g").select(F.col("record_id").alias("src"), F.col("hub").alias("dst"))
-    labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").where("size >= 2").select(
-        F.col("node").alias("record_id"), F.col("label").alias("cluster_id"), "size")
+    found = connected_components(members.join(hubs, "g").select(F.col("record_id").alias("u"), F.col("hub").alias("v")))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("record_id"), F.col("component").alias("cluster_id"), "size")

@@ -22,6 +22,9 @@ from shelfwise.plans.tables import CatalogTables
 from shelfwise.sources import landing
 
 
+SMALL_SPLITS = 8
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
@@ -39,14 +42,14 @@ def lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+    """Round-robin a table that fits in a few splits over all cores.
 
-    Parsing and field extraction are CPU-bound per line, so a small table stored in one or two
-    row groups would otherwise run on one or two cores. A large landing zone already has many
-    more splits than cores and is left as it is (no shuffle). Filters still reach the scan.
+    Parsing and field extraction are CPU-bound per line, so a table stored in one or two row groups
+    would otherwise run on one or two cores. Anything above ``SMALL_SPLITS`` splits is left where it is,
+    so no more than about a gigabyte is ever shuffled. Filters still reach the scan.
     """
     target = spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if df.rdd.getNumPartitions() < min(target, SMALL_SPLITS) else df
 
 
 def normalized(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -58,6 +61,11 @@ def snapshots(spark: SparkSession, source_dir: str, extra: tuple[str, ...] = ())
     return snapshot_rows(normalized(spark, source_dir, keep=extra), extra=extra)
 
 
+def _staged_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshots written once, for reports that use them several times."""
+    return sw.staged(snapshots(spark, source_dir).drop("batch_time", "path", "line_no"), "snapshots")
+
+
 # --- landing zone -------------------------------------------------------------------------
 
 def stamp_load_date(spark, source_dir):
@@ -73,11 +81,12 @@ def scan_raw_partition(spark, source_dir, ds="2024-03-12"):
 
 
 def parse_jsonl(spark, source_dir):
-    """Parse every landed line; rejected lines are also written to a quarantine folder."""
+    """Parse every landed line once; rejected lines are also written to a quarantine table."""
     _ready(spark)
     tables = _tables(spark, "parse")
-    parse.write_quarantine(parse.classify(lines(spark, source_dir)), tables.path("quarantine"))
-    return parse.parse_jsonl(lines(spark, source_dir))
+    parsed = sw.staged(parse.classify(lines(spark, source_dir)).drop("v"), "parsed-lines")
+    parse.rejects(parsed).write.partitionBy("load_date").parquet(tables.path("quarantine"))
+    return parsed.select("path", "line_no", "load_date", "status", "record")
 
 
 def normalize_records(spark, source_dir):
@@ -165,11 +174,16 @@ def daily_catalog_run(spark, source_dir, ds="2024-03-15"):
                                    _tables(spark, "daily"))
 
 
+def _backfill(spark, source_dir, start, end):
+    """Backfill a range and report its dates that had nothing to load; returns (whole ODS, report)."""
+    tables, ods = _tables(spark, "backfill"), ods_prior(spark, source_dir)
+    out, missing = daily.backfill(spark, lines(spark, source_dir), ods, start, end, tables)
+    return out, daily.report_nothing_to_load(spark, missing, table(spark, source_dir, "raw_files"), ods, tables)
+
+
 def backfill_catalog(spark, source_dir, start="2024-03-01", end="2024-03-30"):
     _ready(spark)
-    out, _ = daily.backfill(spark, lines(spark, source_dir), ods_prior(spark, source_dir), start, end,
-                            _tables(spark, "backfill"))
-    return out
+    return _backfill(spark, source_dir, start, end)[0]
 
 
 def upsert_ods_keep_duplicates(spark, source_dir, ds="2024-03-25"):
@@ -223,14 +237,14 @@ def status_transitions(spark, source_dir):
 
 def catalog_diff_daily(spark, source_dir):
     _ready(spark)
-    return history.catalog_diff_daily(snapshots(spark, source_dir))
+    return history.catalog_diff_daily(_staged_snapshots(spark, source_dir))
 
 
 def record_history_scd2(spark, source_dir):
     """Build the version history and write it as a table; returns the table read back."""
     _ready(spark)
     tables = _tables(spark, "history")
-    history.record_history_scd2(snapshots(spark, source_dir)).write.parquet(tables.path("history/records"))
+    history.record_history_scd2(_staged_snapshots(spark, source_dir)).write.parquet(tables.path("history/records"))
     return spark.read.parquet(tables.path("history/records"))
 
 
@@ -301,7 +315,7 @@ def top_tags_per_status(spark, source_dir):
 
 def tag_trend(spark, source_dir):
     _ready(spark)
-    return tag_ops.tag_trend(tag_ops.tag_counts_daily(tag_ops.record_tags(_tag_snap(spark, source_dir))))
+    return tag_ops.tag_trend(sw.staged(_tag_snap(spark, source_dir).select("load_date", "record_id", "tag_list"), "tag-snapshots"))
 
 
 def approx_top_tags(spark, source_dir):
@@ -630,6 +644,4 @@ def restated_snapshot_history(spark, source_dir):
 def backfill_report(spark, source_dir, start="2024-02-25", end="2024-04-05"):
     """Backfill a range and list its dates that had nothing to load."""
     _ready(spark)
-    tables, ods = _tables(spark, "backfill"), ods_prior(spark, source_dir)
-    _, missing = daily.backfill(spark, lines(spark, source_dir), ods, start, end, tables)
-    return daily.report_nothing_to_load(spark, missing, table(spark, source_dir, "raw_files"), ods, tables)
+    return _backfill(spark, source_dir, start, end)[1]

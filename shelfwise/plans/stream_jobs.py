@@ -43,9 +43,8 @@ def _ingest(spark: SparkSession, source_dir: str, max_files: int | None, stops:
     tables = CatalogTables(spark, sw.new_run_dir(spark, "stream"))
     tables.ensure()
     table(spark, source_dir, "ods_prior").write.mode("append").partitionBy("load_date").parquet(tables.path("ods"))
-    landed = ls.lines_of_dates(spark.read.parquet(folder))
     for stop in stops:
-        ls.incremental_ingest(ls.arrivals(spark, folder, max_files), landed, tables, tables.path("_checkpoint"), stop)
+        ls.incremental_ingest(ls.arrivals(spark, folder, max_files), tables, tables.path("_checkpoint"), stop)
     return marts.mart_daily_counts(tables.read("ods"))
 
 

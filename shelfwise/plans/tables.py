@@ -5,11 +5,12 @@ Layout under one root (a shared folder on the cluster)::
     ods/load_date=YYYY-MM-DD/         the daily snapshot table
     marts/summary|daily_counts|avg_year/load_date=.../
     quarantine/load_date=.../         rejected raw lines with their reason
+    arrived/load_date=.../            the kept record of each id among the files a stream has loaded
     staging/<run>/                    a run's typed batch, written once
     history/ tags/ exports/ models/   derived tables
 
-A date is replaced with a static overwrite of its own folder, which also empties the date when
-the new result has no rows (a dynamic overwrite would leave the old rows in place).
+Dates are replaced in one write that swaps their folders in when all rows are written, so new rows may
+be computed from the table itself. A date that ends without rows is emptied.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import marts
@@ -32,6 +33,8 @@ TABLE_SCHEMAS = {
     "marts/summary": marts.SUMMARY_SCHEMA,
     "marts/daily_counts": marts.DAILY_COUNTS_SCHEMA,
     "marts/avg_year": marts.AVG_YEAR_SCHEMA,
+    "quarantine": "path string, line_no int, status string, line string, load_date date",
+    "arrived": ODS_SCHEMA + ", batch_time timestamp_ntz, path string, line_no int",
 }
 
 
@@ -69,19 +72,21 @@ class CatalogTables:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _hadoop(self, table: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        files, path = self._hadoop(table)
+        return bool(files.exists(path))
 
     def ensure(self, tables: Iterable[str] = tuple(TABLE_SCHEMAS)) -> list[str]:
-        """Create missing tables as empty partitioned folders; returns the ones created."""
+        """Create missing tables as empty folders; returns the ones created."""
         created = []
         for table in tables:
             if not self.exists(table):
-                empty = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
-                empty.write.mode("errorifexists").partitionBy("load_date").parquet(self.path(table))
+                files, path = self._hadoop(table)
+                files.mkdirs(path)
                 created.append(table)
         return created
 
@@ -93,22 +98,21 @@ class CatalogTables:
 
     def replace_date(self, table: str, rows: DataFrame, ds: dt.date) -> None:
         """Replace one date's partition with ``rows`` (which may be empty)."""
-        schema_cols = table_columns(table)
-        body = rows.where(F.col("load_date") == F.lit(ds)).select(*[c for c in schema_cols if c != "load_date"])
-        body.write.mode("overwrite").parquet(f"{self.path(table)}/load_date={ds.isoformat()}")
+        self.replace_dates(table, rows, [ds])
 
     def replace_dates(self, table: str, rows: DataFrame, dates: Iterable[dt.date]) -> None:
-        """Replace several dates in one write; dates without rows are emptied afterwards."""
+        """Replace several dates in one write; dates that had rows and get none are emptied."""
         dates = sorted(set(dates))
-        schema_cols = table_columns(table)
-        body = rows.where(F.col("load_date").isin(dates)).select(*schema_cols)
+        written = Observation()
+        body = rows.where(F.col("load_date").isin(dates)).select(*table_columns(table)).observe(
+            written, F.collect_set("load_date").alias("dates"))
         (body.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(self.path(table)))
-        written = {r[0] for r in self.read_dates(table, dates).select("load_date").distinct().collect()}
-        empty = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
+        filled = set(written.get["dates"])
         for ds in dates:
-            if ds not in written:
-                self.replace_date(table, empty, ds)
+            folder = f"{table}/load_date={ds.isoformat()}"
+            if ds not in filled and self.exists(folder):
+                self.spark.createDataFrame([], TABLE_SCHEMAS[table]).drop("load_date").write.mode("overwrite").parquet(self.path(folder))
 
     def staging_path(self, label: str) -> str:
         return f"{self.root}/staging/{label}-{uuid.uuid4().hex[:12]}"

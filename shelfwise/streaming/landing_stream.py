@@ -9,10 +9,7 @@ how the input was cut into micro-batches.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import normalize, ods as ods_ops, parse
 from shelfwise.operators.snapshot import snapshot_rows
 from shelfwise.plans import daily
-from shelfwise.plans.tables import CatalogTables
+from shelfwise.plans.tables import CatalogTables, table_columns
 from shelfwise.sources import landing
 
 
@@ -56,34 +53,21 @@ def _below_root(path):
     return F.regexp_extract(path, "(" + landing.DEFAULT_PREFIX + ".*)$", 1)
 
 
-def lines_of_dates(lines: DataFrame) -> Callable[[list[dt.date]], DataFrame]:
-    """How :func:`incremental_ingest` reads whole load dates from a table of lines."""
-    return lambda dates: lines.where(reduce(or_, [F.col("path").startswith(landing.date_folder(d)) for d in dates]))
-
-
-def jsonl_of_dates(spark: SparkSession, root: str) -> Callable[[list[dt.date]], DataFrame]:
-    """The same from JSON Lines files; only the folders of the dates are read."""
-    return lambda dates: landing.read_landed_lines(
-        spark, [f"{root.rstrip('/')}/{landing.date_folder(d)}" for d in dates]).withColumn("path", _below_root(F.col("path")))
-
-
-def incremental_ingest(stream: DataFrame, landed: Callable[[list[dt.date]], DataFrame], tables: CatalogTables,
-                       checkpoint: str, stop_after_batches: int | None = None) -> None:
+def incremental_ingest(stream: DataFrame, tables: CatalogTables, checkpoint: str, stop_after_batches: int | None = None) -> None:
     """Load the ODS and refresh marts as lines arrive; runs until what is present is done.
 
-    Every load date that a micro-batch touches is reloaded in full from ``landed``, so a late file
-    updates its own date. ``stop_after_batches`` stops the query after that many micro-batches; a
-    restart with the same checkpoint resumes it.
+    Each load date holds what a load from all its files so far would give, so a late file updates
+    its own date. Earlier files are not read again: the ``arrived`` table keeps one row per id and date,
+    and new lines compete with those. ``stop_after_batches`` stops the query after that many
+    micro-batches; a restart with the same checkpoint resumes it.
     """
     done = {"batches": 0}
 
-    def reload(batch: DataFrame, batch_id: int) -> None:
-        touched = landing.stamp_paths(batch.select("path")).where("candidate").select("load_date").distinct().collect()
-        if touched:
-            reload_dates(landed, sorted(r[0] for r in touched), tables, f"{checkpoint}-merged/{batch_id}")
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_arrivals(batch, batch_id, tables, f"{checkpoint}-merged")
         done["batches"] += 1
 
-    query = stream.writeStream.foreachBatch(reload).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     if stop_after_batches is None:
         query.awaitTermination()
     else:
@@ -92,24 +76,34 @@ def incremental_ingest(stream: DataFrame, landed: Callable[[list[dt.date]], Data
         query.stop()
 
 
-def reload_dates(landed: Callable[[list[dt.date]], DataFrame], dates: list[dt.date], tables: CatalogTables, merged: str) -> None:
-    """Reload whole dates into the ODS, then refresh their marts.
+def load_arrivals(lines: DataFrame, batch_id: int, tables: CatalogTables, merged: str) -> None:
+    """Merge the lines of one micro-batch into the ODS partitions of their dates, then refresh the marts.
 
-    The new partitions are first written to ``merged``. If a run stops while it replaces the old
-    ones, the next run finds them there and only repeats the replacement.
+    New partitions are first written to ``merged``, where the last two micro-batches are kept. If a run
+    stops while it replaces the old ones, the next run finds them there and only repeats the replacement.
     """
     spark = tables.spark
-    if not CatalogTables(spark, merged).exists("_SUCCESS"):
-        staged, _ = daily.stage_lines(spark, tables, landed(dates), "stream")
-        daily.quarantine(tables, staged)
+    ready = CatalogTables(spark, f"{merged}/{batch_id % 2}")
+    if not (ready.exists("ods/_SUCCESS") and ready.exists(f"ods/batch={batch_id}")):
+        staged, accepted = daily.stage_lines(spark, tables, lines, "stream")
+        rejects = daily.staged_rejects(staged)
+        days = [r[0] for r in staged.select("load_date").distinct().collect()]
+        earlier = tables.read_dates("quarantine", days)
+        tables.replace_dates("quarantine", earlier.unionByName(rejects).dropDuplicates(["path", "line_no"]), days)
+        if not accepted:
+            return
         ok = staged.where(F.col("parse_status") == parse.OK)
-        target = tables.read_dates("ods", [r[0] for r in ok.select("load_date").distinct().collect()])
-        ods_ops.merge_dates(target, snapshot_rows(ok)).write.mode("overwrite").parquet(merged)
-    rows = spark.read.parquet(merged)
-    loaded = sorted(r[0] for r in rows.select("load_date").distinct().collect())
-    if loaded:
-        tables.replace_dates("ods", rows, loaded)
-        daily.refresh_marts(spark, tables.read_dates("ods", loaded), loaded, tables)
+        best = snapshot_rows(ok.select(table_columns("arrived")).unionByName(tables.read_dates("arrived", days)))
+        number = F.lit(batch_id).alias("batch")
+        best.select("*", number).write.mode("overwrite").partitionBy("batch").parquet(ready.path("arrived"))
+        best = spark.read.parquet(ready.path("arrived"))
+        ods_ops.merge_dates(tables.read_dates("ods", days), best).select("*", number).write.mode("overwrite").partitionBy(
+            "batch").parquet(ready.path("ods"))
+    best, rows = spark.read.parquet(ready.path("arrived")), spark.read.parquet(ready.path("ods"))
+    loaded = [r[0] for r in rows.select("load_date").distinct().collect()]
+    tables.replace_dates("arrived", best, loaded)
+    tables.replace_dates("ods", rows, loaded)
+    daily.refresh_marts(spark, tables.read_dates("ods", loaded), loaded, tables)
 
 
 def _summaries(stream: DataFrame, out: str, checkpoint: str, summarize: Callable[[DataFrame], DataFrame],

@@ -1,12 +1,17 @@
 """Inputs that once gave wrong results."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from shelfwise.functions.canonical import content_digest
 from shelfwise.functions.json_fields import parse_utc_timestamp
-from shelfwise.operators import parse, similarity
+from shelfwise.operators import parse, similarity, tags
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.marts import rounded_mean
+from shelfwise.operators.normalize import ODS_SCHEMA
+from shelfwise.plans import daily
+from shelfwise.plans.tables import CatalogTables
 from shelfwise.sources import sinks
 from tests.conftest import lines_df
 
@@ -57,8 +62,28 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_quarantine_keeps_the_line_and_reruns_replace_it(spark, scratch):
-    rows = lines_df(spark, ['{"id": 1}', "[1]", '{"id": '])
+    tables, none = CatalogTables(spark, scratch), spark.createDataFrame([], ODS_SCHEMA)
     for _ in range(2):
-        parse.write_quarantine(parse.classify(rows), scratch + "/quarantine")
-    found = spark.read.parquet(scratch + "/quarantine").orderBy("line_no").select("line_no", "status", "line").collect()
+        daily.load_ods_for_date(spark, lines_df(spark, ['{"id": 1}', "[1]", '{"id": ']), none, "2024-01-01", tables)
+    found = tables.read("quarantine").orderBy("line_no").select("line_no", "status", "line").collect()
     assert [tuple(r) for r in found] == [(2, "not_object", "[1]"), (3, "malformed", '{"id":')]
+    daily.load_ods_for_date(spark, lines_df(spark, ['{"id": 1}']), none, "2024-01-01", tables)
+    assert tables.read("quarantine").count() == 0
+
+
+def test_tag_trend_spans_days_without_tags(spark):
+    rows = [("2024-01-01", "a", ["x", "x"]), ("2024-01-02", "a", ["x", "y"]), ("2024-01-03", "a", None)]
+    snap = spark.createDataFrame(rows, "load_date string, record_id string, tag_list array<string>")
+    assert [tuple(r) for r in tags.tag_trend(snap).collect()] == [("x", 1, 0, -1)]
+
+
+def test_tables_can_be_rewritten_from_themselves(spark, scratch):
+    tables = CatalogTables(spark, scratch)
+    assert len(tables.ensure()) > 1 and tables.ensure() == [] and tables.read("ods").count() == 0
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(d, "ongoing", i) for i, d in enumerate(days)], "load_date date, status string, record_count long")
+    tables.replace_dates("marts/daily_counts", rows, days)
+    stored = tables.read("marts/daily_counts")
+    tables.replace_dates("marts/daily_counts", stored.where("record_count = 1").withColumn("status", F.lit("done")), days[:2])
+    assert sorted(tuple(r) for r in tables.read("marts/daily_counts").select("load_date", "status", "record_count").collect()) == [
+        (days[1], "done", 1), (days[2], "ongoing", 2)]

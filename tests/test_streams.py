@@ -85,12 +85,14 @@ def test_jsonl_files_and_an_interrupted_replacement(spark, scratch):
             out.write("\n".join(json.dumps({"id": i, "status": "ongoing"}) for i in ids))
     tables = CatalogTables(spark, f"{scratch}/tables")
     tables.ensure()
-    landed = ls.jsonl_of_dates(spark, scratch)
-    ls.incremental_ingest(ls.jsonl_arrivals(spark, scratch), landed, tables, f"{scratch}/checkpoint")
+    arrivals = ls.jsonl_arrivals(spark, scratch, max_files=1)
+    ls.incremental_ingest(arrivals, tables, f"{scratch}/checkpoint", stop_after_batches=1)
+    assert tables.read("ods").count() == 2  # only the file that has arrived, though both are there
+    ls.incremental_ingest(arrivals, tables, f"{scratch}/checkpoint")
     rows = _rows(tables.read("ods"))
     assert [r[0] for r in rows] == ["a", "b", "c"]
     # As if the run had stopped after it removed the old partition.
     day = tables.read("ods").first()["load_date"]
     tables.replace_date("ods", tables.read("ods").limit(0), day)
-    ls.reload_dates(landed, [day], tables, f"{scratch}/checkpoint-merged/0")
+    ls.load_arrivals(None, 1, tables, f"{scratch}/checkpoint-merged")
     assert _rows(tables.read("ods")) == rows
