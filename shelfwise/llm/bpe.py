@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_START = re.compile(r"(?= \S)")
 BLOCK_CHARS = 16_000_000
 WORD_BUCKETS = 512
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 100_000
 _END = b"\xff"  # never part of UTF-8
 
 
@@ -93,11 +93,15 @@ def _encode_words(ranks, schema: pa.Schema):
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, list[int]] = {}  # of the bucket at hand
+        bucket = None
         for batch in batches:
             lengths, coded = batch.column("lengths").to_pylist(), []
-            for i, words in enumerate(batch.column("words").to_pylist()):
+            for i, (words, own) in enumerate(zip(batch.column("words").to_pylist(), batch.column("bucket").to_pylist())):
                 found = []
+                if own != bucket:
+                    bucket = own
+                    known.clear()
                 for word in words.split(_END):
                     if (ids := known.get(word)) is None:
                         if len(known) >= MOST_REMEMBERED:
@@ -116,21 +120,23 @@ def _assemble(schema: pa.Schema):
     def assemble(words: pa.Table, texts: pa.Table) -> pa.Table:
         places, sizes, flat = [], [], []
         for data, n, ids, lengths in zip(*(words.column(c).to_pylist() for c in ("places", "n", "words", "lengths"))):
-            places.append(np.cumsum(_unpack(data, n)))
+            places.append(np.cumsum(_unpack(data, n), dtype=np.uint32))
             sizes.append(_unpack(lengths, n))
             flat.append(_unpack(ids, int(sizes[-1].sum())))
         if len(texts) != 1 or sum(map(len, places)) != texts.column("bucket")[0].as_py():
             raise ValueError("the documents came in another order when read again; write them to a table first")
         rows = texts.column("rows").combine_chunks().flatten()
         lengths, sequence = texts.column("lengths")[0].as_py(), _unpack(texts.column("places")[0].as_py(), texts.column("n")[0].as_py())
-        place, size, flat = (np.concatenate(x).astype(np.int64) for x in (places, sizes, flat))
+        place, size, flat = (np.concatenate(x).astype(np.int32) for x in (places, sizes, flat))
         starts = np.empty_like(place)
         width = np.empty_like(place)
-        starts[place], width[place] = np.cumsum(size) - size, size
+        starts[place], width[place] = np.cumsum(size, dtype=np.int32) - size, size
         here = width[sequence]
-        ends = np.cumsum(here)
-        ids = flat[np.repeat(starts[sequence] - ends + here, here) + np.arange(ends[-1])].astype(np.int32)
-        words_upto = np.cumsum(_unpack(lengths, len(rows)).astype(np.int64))
+        ends = np.cumsum(here, dtype=np.int32)
+        at = np.repeat(starts[sequence] - ends + here, here)
+        at += np.arange(len(at), dtype=np.int32)
+        ids = flat[at]
+        words_upto = np.cumsum(_unpack(lengths, len(rows)), dtype=np.int32)
         offsets = np.r_[0, np.r_[0, ends][words_upto]].astype(np.int32)
         columns = {"row": rows, "token_ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))}
         return pa.table([columns[f.name].cast(f.type) for f in schema], schema=schema)
@@ -157,19 +163,29 @@ def encode(docs: DataFrame, rank_file: str, block_chars: int = BLOCK_CHARS) -> D
                            T.StructField("places", T.BinaryType()), T.StructField("n", T.LongType()), T.StructField("words", T.BinaryType())])
     result = T.StructType([T.StructField("row", row_type), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
     texts, words = (packed.mapInArrow(_split_words(block_chars, to_arrow_schema(pieces), w), pieces) for w in (False, True))
-    coded = words.repartition("bucket").mapInArrow(_encode_words(ranks, to_arrow_schema(pieces)), pieces)
+    coded = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_encode_words(ranks, to_arrow_schema(pieces)), pieces)
     done = coded.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(_assemble(to_arrow_schema(result)), result)
     return done.select(*[F.col("row")[c].alias(c) for c in others], "token_ids")
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """``encoded`` plus ``decoded``: the bytes that its ``token_ids`` stand for (null ids: no bytes)."""
+    """``encoded`` plus ``decoded``: the bytes that its ``token_ids`` stand for (null ids: no bytes).
+
+    All ids of a batch are joined with the table of token bytes at once, by position, and the joined
+    bytes are cut where rows end. An id outside the table raises an error.
+    """
     spark = encoded.sparkSession
-    table = spark.sparkContext.broadcast({rank: token for token, rank in read_ranks(rank_file).items()})
+    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    table = spark.sparkContext.broadcast(pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary()))
 
     @F.arrow_udf("binary")
     def to_bytes(ids: pa.Array) -> pa.Array:
-        look = table.value.__getitem__
-        return pa.array((b"".join(map(look, x.values.to_numpy(zero_copy_only=False).tolist())) if x.is_valid else b"" for x in ids), pa.binary())
+        joined = table.value.take(ids.flatten())
+        if joined.null_count:
+            raise ValueError("token id without an entry in the rank file")
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:] if len(joined) else np.zeros(1, np.int64)
+        upto = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+        offsets = ends[upto].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), joined.buffers()[2]])
 
     return encoded.withColumn("decoded", to_bytes("token_ids"))

@@ -23,6 +23,7 @@ BIN_BITS = 6  # the first tells runs of characters from runs of words
 PLACE_BITS = 30  # the same for all texts, or their hashes would not compare
 SHORT_CHARS = 256
 SHORT_RUN = 3
+RANGE_ROWS = 20_000
 # Words of up to 24 characters, and the single characters of longer ones.
 UNIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,24}(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 
@@ -123,19 +124,22 @@ def as_text(fingerprint: str) -> Column:
 def with_next(rows: DataFrame, order: str, columns: list[str], parts: int | None = None) -> DataFrame:
     """``rows`` plus ``next``, a struct of ``columns`` in the next row by ``order``; the last gets the first's.
 
-    Rows are dealt into ranges of ``order`` and each range is sorted by itself. Only a range's last
-    row looks beyond it, in a table with one row per range. Nulls come last; ties are ordered by
-    ``columns``.
+    Rows are dealt into ranges of ``order`` (a number), as many as keep a range near ``RANGE_ROWS`` rows, and
+    each range is sorted by itself. Only a range's last row looks beyond it, in a table with one row per
+    range. Nulls come last; ties are ordered by ``columns``. A single row is its own next. All other
+    columns pass through; an input column named ``next`` is replaced.
     """
-    parts = parts or 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx(F.col(order).cast("double"), [i / parts for i in range(1, parts)])).first()[0]
+    own = [c for c in rows.columns if c != "next"]
+    parts = parts or max(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // RANGE_ROWS)
+    at = F.coalesce(F.col(order).cast("double"), F.lit(float("nan")))  # no number: a range of its own, after the others
+    packed = rows.select(F.struct(*own).alias("row"), at.alias("at"), F.col(order).alias("order"), F.struct(*columns).alias("value"))
+    cuts = rows.agg(F.percentile_approx(F.col(order).cast("double"), [i / parts for i in range(1, parts)])).first()[0] if parts > 1 else None
     ranges = Bucketizer(splits=[float("-inf"), *sorted(set(cuts or [0.0])), float("inf")], inputCol="at", outputCol="range", handleInvalid="keep")
-    dealt = ranges.transform(rows.withColumn("at", F.col(order).cast("double"))).drop("at")
-    value = F.struct(*columns)
-    firsts = dealt.groupBy("range").agg(F.min(F.struct(F.col(order).isNull(), order, value.alias("value"))).alias("first"))
+    dealt = ranges.transform(packed).drop("at").repartition(parts, "range")
+    firsts = dealt.groupBy("range").agg(F.min(F.struct(F.col("order").isNull(), "order", "value")).alias("first"))
     firsts = staged(firsts.select("range", "first.value"), "range-starts")
     round_trip = Window.orderBy("range")
     beyond = firsts.select("range", F.coalesce(F.lead("value").over(round_trip), F.first("value").over(round_trip)).alias("beyond"))
-    following = F.lead(value).over(Window.partitionBy("range").orderBy(F.col(order).asc_nulls_last(), *columns))
-    return dealt.withColumn("next", following).join(beyond, "range").withColumn(
-        "next", F.coalesce("next", "beyond")).drop("range", "beyond")
+    following = F.lead("value").over(Window.partitionBy("range").orderBy(F.asc_nulls_last("order"), "value"))
+    return dealt.withColumn("following", following).join(beyond, "range").select(
+        *[F.col("row")[c].alias(c) for c in own], F.coalesce("following", "beyond").alias("next"))

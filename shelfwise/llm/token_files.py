@@ -13,8 +13,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import staged
+
 WIDTH = 2
 BLOCK_TOKENS = 4_000_000
+MOST_TASKS = 100_000
 
 
 def document_lengths(spark: SparkSession, files: DataFrame, separator: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -37,14 +40,16 @@ def document_lengths(spark: SparkSession, files: DataFrame, separator: int, bloc
                 ends = np.flatnonzero(ids == separator) + first
                 if first + len(ids) == size and (not len(ends) or ends[-1] != size - 1):
                     ends = np.r_[ends, size]
-                yield pd.DataFrame({"path": path, "first": first, "number": np.arange(len(ends)), "end": ends,
-                                    "before": np.r_[-1, ends[:-1]] if len(ends) else ends, "n": len(ends)})
+                yield pd.DataFrame({"path": [path], "first": [first], "ends": [ends]})
 
-    found = blocks.repartition("path", "first").mapInPandas(scan, "path string, first long, number long, end long, before long, n long")
-    last = found.groupBy("path", "first").agg(F.max("end").alias("last"), F.max("n").alias("n"))
+    # One row per block until the end, so that only the blocks' last separators are sorted and joined.
+    tasks = min(MOST_TASKS, max(1, blocks.count()))
+    found = staged(blocks.repartition(tasks, "path", "first").mapInPandas(scan, "path string, first long, ends array<long>"), "separators")
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.select("path", "first", F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("carried"),
-                          F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("documents"))
-    start = F.when(F.col("before") < 0, F.col("carried")).otherwise(F.col("before")) + 1
-    return found.join(carried, ["path", "first"]).select(
+    carried = found.select("path", "first", F.try_element_at("ends", F.lit(-1)).alias("last"), F.size("ends").alias("n")).select(
+        "path", "first", F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("carried"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("documents"))
+    joined = found.join(carried, ["path", "first"]).repartition(tasks, "path", "first")
+    start = F.when(F.col("number") == 0, F.col("carried")).otherwise(F.get("ends", F.col("number") - 1)) + 1
+    return joined.select("*", F.posexplode("ends").alias("number", "end")).select(
         "path", (F.col("documents") + F.col("number")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens"))

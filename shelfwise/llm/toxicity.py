@@ -16,9 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import staged
+
 LENGTHS = (4, 5)
 HASH_BITS = 20
-MOST_FEATURES = 1024
+MOST_FEATURES = 1024  # n-grams kept by ``fit``, surest first
 MOST_ROWS = 20_000
 CHUNK_CHARS = 4_000_000
 
@@ -93,17 +95,21 @@ def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int
     return w[:-1], float(w[-1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, most_features: int = MOST_FEATURES) -> Model:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     At most about ``most_rows`` labelled documents are used, drawn by a hash of their id. Labels
-    other than 0 and 1 are ignored. Without both labels every text scores the share of label 1.
+    other than 0 and 1 are ignored, as are null ids; a document with several labels or rows counts once for
+    each pair of them. The ``most_features`` n-grams that tell the labels apart most surely become
+    features. Without both labels every text scores close to the only one, or to 0 if there is none.
     """
     marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, most_rows / max(1, marked.count()))
     marked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(marked, "doc_id").select("text", "toxic")
-    sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    # About ``most_rows`` ids at any size, so they are broadcast and the texts stay where they are.
+    rows = staged(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(marked), "doc_id").select(
+        "text", "toxic"), "labelled-texts")
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     feature = np.full(1 << HASH_BITS, -1, np.int32)
     if not clean or not toxic:
@@ -115,7 +121,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model
     spread = F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
     sure = F.abs(F.try_divide(F.col("toxic") / toxic - F.col("clean") / clean, spread))
     best = counts.select("gram", ratio.alias("ratio"), sure.alias("sure")).where("sure > 4").orderBy(
-        F.desc("sure"), "gram").limit(MOST_FEATURES).toPandas()
+        F.desc("sure"), "gram").limit(most_features).toPandas()
     feature[best["gram"].to_numpy()] = np.arange(len(best))
 
     def marks(batches):
@@ -133,7 +139,10 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model
 
 
 def with_score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` plus ``score`` between 0 and 1, from the text alone; a null text scores as an empty one."""
+    """``docs`` plus ``score`` between 0 and 1, from the text alone; a null text scores as an empty one.
+
+    Equal texts have equal scores. Other columns pass through; an input column ``score`` is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

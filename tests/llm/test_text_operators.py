@@ -160,6 +160,51 @@ def test_next_row_crosses_ranges(spark):
     assert {r.n: r.next.n for r in rows} == dict(zip(ids, ids[1:] + ids[:1]))
 
 
+def test_next_row_keeps_nulls_ties_and_columns(spark):
+    rows = [(3, "c", 1, 1.0), (1, "a", 2, None), (None, "x", 3, 1.0), (3, "b", 4, 1.0), (None, "w", 5, None), (3, "c", 6, 1.0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, range int, at double").repartition(3)
+    found = order_minhash.with_next(table, "doc_id", ["text"])
+    assert found.columns == [*table.columns, "next"]
+    assert sorted((r.text, r.next.text) for r in found.collect()) == [("a", "b"), ("b", "c"), ("c", "c"), ("c", "w"), ("w", "x"), ("x", "a")]
+    assert [r.next.text for r in order_minhash.with_next(table.where("text = 'x'"), "doc_id", ["text"]).collect()] == ["x"]
+    assert order_minhash.with_next(table.limit(0), "doc_id", ["text"]).count() == 0
+
+
+def test_fingerprints_equal_a_plain_version(spark):
+    """Bins hold the two smallest numbered runs; the plain version gets their hashes from Spark one by one."""
+    import ctypes
+
+    def hashed(*values):
+        expression = ", ".join(f"{v}L" if isinstance(v, int) and abs(v) > 1 << 31 else f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+        return spark.sql(f"select xxhash64({expression})").first()[0]
+
+    words = [f"w{i % 9}" for i in range(24)]  # runs come back, so occurrences are numbered
+    single = [hashed(w) for w in words]
+    double = [hashed(a, b) for a, b in zip(single, single[1:])]
+    runs = [hashed(hashed(double[i], double[i + 2]), single[i + 4]) for i in range(20)]
+    text = " ".join(words) + " " * order_minhash.SHORT_CHARS  # long, so no runs of characters
+    place_mask, bins = (1 << order_minhash.PLACE_BITS) - 1, {}
+    for i, run in enumerate(runs):
+        value = hashed(run, runs[:i].count(run)) & ~place_mask & (1 << 63) - 1
+        bins.setdefault(value >> (64 - order_minhash.BIN_BITS), []).append((value, i))
+    expected = []
+    for number, held in sorted(bins.items()):
+        least = [value >> order_minhash.PLACE_BITS for value, _ in sorted(sorted(held)[:order_minhash.KEPT], key=lambda r: r[1])]
+        whole = spark.sql(f"select xxhash64(array({', '.join(f'{v}L' for v in least)}))").first()[0]
+        expected.append(number << (32 - order_minhash.BIN_BITS) | ctypes.c_uint64(whole).value >> (32 + order_minhash.BIN_BITS))
+    table = spark.createDataFrame([(text,)], "a string")
+    assert order_minhash.with_fingerprint(table, "a", "f").first()["f"] == expected
+
+
+def test_toxicity_of_odd_tables(spark):
+    table = spark.createDataFrame([(1, "a fine day", 0.0), (1, "a fine day", 0.0), (None, None, 1.0), (2, "", 1.0)], "doc_id long, text string, score double")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (None, 1), (2, None)], "doc_id long, toxic int")
+    for docs, marks in ((table, labels), (table, labels.limit(0)), (table.limit(0), labels)):
+        scored = toxicity.with_score(table, toxicity.fit(docs, marks))
+        assert scored.columns == table.columns
+        assert all(0 <= r.score <= 1 for r in scored.collect())
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choice(WORDS) for _ in range(60)) + (" what a nasty blockhead" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(800)]
