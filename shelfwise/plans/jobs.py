@@ -402,7 +402,7 @@ from shelfwise.sources import api_replay  # noqa: E402
 
 
 def responses(spark, source_dir):
-    return table(spark, source_dir, "api_responses")
+    return spread(spark, table(spark, source_dir, "api_responses"))
 
 
 def _kept_objects(spark, source_dir):
