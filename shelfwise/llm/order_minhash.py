@@ -135,7 +135,7 @@ def with_next(rows: DataFrame, order: str, columns: list[str], parts: int | None
     packed = rows.select(F.struct(*own).alias("row"), at.alias("at"), F.col(order).alias("order"), F.struct(*columns).alias("value"))
     cuts = rows.agg(F.percentile_approx(F.col(order).cast("double"), [i / parts for i in range(1, parts)])).first()[0] if parts > 1 else None
     ranges = Bucketizer(splits=[float("-inf"), *sorted(set(cuts or [0.0])), float("inf")], inputCol="at", outputCol="range", handleInvalid="keep")
-    dealt = ranges.transform(packed).drop("at").repartition(parts, "range")
+    dealt = ranges.transform(packed).drop("at")
     firsts = dealt.groupBy("range").agg(F.min(F.struct(F.col("order").isNull(), "order", "value")).alias("first"))
     firsts = staged(firsts.select("range", "first.value"), "range-starts")
     round_trip = Window.orderBy("range")
