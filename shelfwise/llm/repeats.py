@@ -5,9 +5,9 @@ piece in it with the smallest hash as its anchor, so equal runs pick equal ancho
 runs with one anchor form a span. Equal spans are counted, so that copies of a passage, however
 many, are looked at once. Where an anchor occurs with different surroundings, the pieces of text
 around it meet in a shard, and an index of the shard finds the runs that it holds twice: a suffix
-automaton for words, a family of suffix arrays for bytes. Shards have a bounded size; around
-anchors with more surroundings than that, runs are counted by hash, which Spark combines before
-the shuffle.
+automaton for words, a family of suffix arrays for bytes. A shard that would hold too many pieces
+is split: its pieces are cut into parts of fewer runs, whose runs have a longer text in common, and
+parts meet by that text. Equal parts are counted, so that only different ones go on.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from shelfwise.session import staged
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_PLACE_BITS = np.uint64(28)
+_PLACE_BITS = np.uint64(31)  # no value in a table is longer than 2^31 bytes
 SHARD_PIECES = 256
+SHARD_SPLIT = 8
 
 
 class Symbols(NamedTuple):
@@ -96,7 +97,10 @@ def spans(codes: np.ndarray, length: int) -> dict[str, np.ndarray]:
     first = np.r_[0, np.flatnonzero(np.diff(anchor)) + 1]
     last = np.r_[first[1:], len(anchor)] - 1
     place, half = anchor[first], (length - piece) // 2
-    side = lambda a, b: hashes.of(np.clip(a, 0, None), np.clip(b, None, len(codes)))
+
+    def side(a, b):
+        return hashes.of(np.clip(a, 0, None), np.clip(b, None, len(codes)))
+
     return dict(anchor=pieces[place], span=hashes.of(first, last + length) + (place - first).astype(np.uint64) * _FACTOR,
                 first=first, last=last, turn=place - half, left=side(place - half, place + piece), right=side(place, place + piece + half))
 
@@ -105,8 +109,25 @@ def _frame(**columns) -> pd.DataFrame:
     return pd.DataFrame({k: v.view(np.int64) if v.dtype == np.uint64 else v for k, v in columns.items()})
 
 
+def parts_of(piece: bytes, offset: int, symbols: Symbols, length: int, width: int) -> list[tuple]:
+    """The parts of a piece with at most ``width`` runs: core, hash, first run, end and text of each.
+
+    ``offset`` is the place of the piece's first run in its window, the same for equal runs. So equal
+    runs fall into the same part, and both parts have the same core: the text that all its runs share.
+    """
+    found = symbols.split(piece)
+    hashes, runs = Hashes(symbols.codes(found)), len(found) - length + 1
+    begin = np.arange(offset // width, (offset + runs - 1) // width + 1) * width - offset
+    first, end = np.maximum(begin, 0), np.minimum(begin + width, runs) - 1 + length
+    cores, wholes = hashes.of(begin + width - 1, begin + length), hashes.of(first, end)
+    return [(c, w, a, b, symbols.join(found[a:b])) for c, w, a, b in zip(
+        cores.view(np.int64).tolist(), wholes.view(np.int64).tolist(), first.tolist(), end.tolist())]
+
+
 def repeated_runs(docs: DataFrame, symbols: Symbols, length: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """``key, starts, ends``: the symbol ranges of each text of ``docs(key, text)`` that occur elsewhere too."""
+    anchor = max(1, length // 4)
+    reach = length - anchor - (length - anchor) // 2  # a window of runs with one side in common has one more
 
     def find_spans(batches):
         for batch in batches:
@@ -124,26 +145,31 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, length: int, shard_pieces:
 
     # Anchors with several surroundings: one text for each kind of span goes on, cut into the two
     # pieces whose runs hold one side in full. Pieces meet by that side.
-    sides = kinds.where("kinds > 1").select("n", "one.*").select("key", "n", F.inline(F.array(
-        F.struct(F.col("left").alias("side"), F.col("first").alias("low"), F.least("turn", "last").alias("high")),
-        F.struct(F.col("right").alias("side"), F.greatest("first", F.col("turn") + 1).alias("low"), F.col("last").alias("high"))))).where("low <= high")
+    sides = kinds.where("kinds > 1").select("one.*").select("key", F.inline(F.array(
+        F.struct(F.col("left").alias("side"), F.col("first").alias("low"), F.least("turn", "last").alias("high"), (F.col("turn") - reach).alias("window")),
+        F.struct(F.col("right").alias("side"), F.greatest("first", F.col("turn") + 1).alias("low"), F.col("last").alias("high"),
+                 (F.col("turn") + 1).alias("window"))))).where("low <= high")
     shared = sides.groupBy("side").agg(F.count("*").alias("pieces")).where("pieces > 1").select(
         "side", (F.col("pieces") > shard_pieces).alias("crowded"))
     open_spans = staged(sides.join(shared, "side").groupBy("key").agg(
-        F.collect_list(F.struct("side", "low", "high", "n", "crowded")).alias("open")), "open-spans")
+        F.collect_list(F.struct("side", "low", "high", "window", "crowded")).alias("open")), "open-spans")
 
     def cut_pieces(batches):
         for batch in batches:
             for key, text, rows in zip(batch["key"], batch["text"], batch["open"]):
                 found = symbols.split(text)
-                pieces = [(r["side"], r["low"], symbols.join(found[r["low"]:r["high"] + length])) for r in rows if not r["crowded"]]
-                if pieces:
-                    yield pd.DataFrame(pieces, columns=["meet", "start", "piece"]).assign(key=key, weight=1)
-                if crowded := [r for r in rows if r["crowded"]]:
-                    start = np.concatenate([np.arange(r["low"], r["high"] + 1) for r in crowded])
-                    weight = np.concatenate([np.full(r["high"] + 1 - r["low"], min(2, r["n"])) for r in crowded])
-                    runs = Hashes(symbols.codes(found)).of(start, start + length)
-                    yield _frame(key=np.full(len(start), key), meet=runs, start=start, weight=weight).assign(piece=None)
+                yield pd.DataFrame([(key, r["side"], r["low"], r["low"] - r["window"], symbols.join(found[r["low"]:r["high"] + length]), r["crowded"])
+                                    for r in rows], columns=["key", "meet", "start", "offset", "piece", "crowded"])
+
+    def split_pieces(width):
+        def split(batches):
+            for batch in batches:
+                yield pd.DataFrame(
+                    [(key, core, whole, start + a, start + b, offset + a, text)
+                     for key, start, offset, piece in zip(batch["key"], batch["start"], batch["offset"], batch["piece"])
+                     for core, whole, a, b, text in parts_of(piece, offset, symbols, length, width)],
+                    columns=["key", "meet", "whole", "start", "end", "offset", "piece"])
+        return split
 
     def search_shards(batches):
         for rows in _shards(batches):
@@ -155,13 +181,22 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, length: int, shard_pieces:
 
     opened = mark_listed(docs, open_spans).where("listed").drop("listed")
     met = staged(opened.dropDuplicates(["key"]).join(open_spans, "key").mapInPandas(
-        _gathered(cut_pieces), "key long, meet long, start long, weight long, piece binary"), "pieces")
-    shards = met.where("piece is not null").select("meet", "key", "start", "piece").repartition("meet").sortWithinPartitions("meet")
+        _gathered(cut_pieces, 20_000), "key long, meet long, start long, offset long, piece binary, crowded boolean"), "pieces")
+    few, width = met.where("not crowded"), reach + 1
+    while width > 1 and not met.where("crowded").isEmpty():
+        width = -(-width // SHARD_SPLIT)
+        parts = staged(met.where("crowded").mapInPandas(
+            split_pieces(width), "key long, meet long, whole long, start long, end long, offset long, piece binary"), "parts")
+        equal = staged(parts.groupBy("meet", "whole").agg(F.count("*").alias("n")), "equal-parts")
+        whole = whole.unionByName(with_keys_in(parts.select("key", "start", "end", "meet", "whole"), equal.where("n > 1"), ["meet", "whole"]).select(
+            "key", "start", "end"))
+        shared = equal.groupBy("meet").agg(F.count("*").alias("pieces")).where("pieces > 1").select(
+            "meet", (F.col("pieces") > shard_pieces).alias("crowded"))
+        met = staged(parts.join(shared, "meet").dropDuplicates(["meet", "whole"]).select(met.columns), "pieces")
+        few = few.unionByName(met.where("not crowded"))
+    shards = few.select("meet", "key", "start", "piece").repartition("meet").sortWithinPartitions("meet")
     partly = shards.mapInPandas(_gathered(search_shards), "key long, start long, end long")
-    runs = met.where("piece is null")
-    twice = runs.groupBy("meet").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).where("weight > 1")
-    single = with_keys_in(runs, twice, ["meet"]).select("key", "start", (F.col("start") + length).alias("end"))
-    return whole.unionByName(partly).unionByName(single).groupBy("key").agg(
+    return whole.unionByName(partly).groupBy("key").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 

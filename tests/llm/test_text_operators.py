@@ -79,6 +79,25 @@ def test_repeated_passages(docs, cut, split, length, shard_pieces):
         t = texts[i]
         gone = {k for j in range(len(t) - length + 1) if seen[t[j:j + length]] > 1 for k in range(j, j + length)}
         assert (r.n_symbols, r.n_removed) == (len(t), len(gone))
+        assert r.n_runs == len([k for k in gone if k - 1 not in gone])
+        assert split(bytes(r.kept)) == tuple(s for k, s in enumerate(t) if k not in gone)
+
+
+@pytest.mark.parametrize("cut, join, length", [(repeats.without_repeated_words, b" ".join, 35), (repeats.without_repeated_bytes, b"".join, 60)])
+def test_common_passage_with_many_surroundings(spark, cut, join, length):
+    # Invented symbols: one passage in every text, of a length about the limit, between symbols of the text's own.
+    rng = random.Random(8)
+    def some(n):
+        return [bytes([rng.choice(b"abcdefghijklmnop")]) for _ in range(n)]
+
+    common = some(length + 12)
+    texts = [some(20 + i % 7) + common[i % 9:length + 12 - i % 11] + some(20) for i in range(60)]
+    seen = Counter(tuple(t[i:i + length]) for t in texts for i in range(len(t) - length + 1))
+    rows = spark.createDataFrame([(i, join(t).decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    for i, r in _rows(cut(rows, length, shard_pieces=4)).items():
+        t = texts[i]
+        gone = {k for j in range(len(t) - length + 1) if seen[tuple(t[j:j + length])] > 1 for k in range(j, j + length)}
+        assert bytes(r.kept) == join([s for k, s in enumerate(t) if k not in gone])
 
 
 def test_near_groups_equal_all_pairs(spark):
