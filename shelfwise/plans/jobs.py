@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise import session as sw
-from shelfwise.operators import marts, normalize as norm, ods as ods_ops, parse
+from shelfwise.functions.text import canonical_status
+from shelfwise.operators import history, marts, normalize as norm, ods as ods_ops, parse, quality, tags as tag_ops
 from shelfwise.operators.snapshot import restated_rows, snapshot_rows
 from shelfwise.plans import daily
 from shelfwise.plans.tables import CatalogTables
-from shelfwise.sources import landing
+from shelfwise.sources import api_replay, landing
 
 
 SMALL_SPLITS = 8
@@ -226,10 +227,6 @@ def upsert_change_report(spark, source_dir, start="2024-03-01", end="2024-03-30"
 
 # --- history over daily snapshots -----------------------------------------------------------
 
-from shelfwise.functions.text import canonical_status  # noqa: E402
-from shelfwise.operators import history, quality, tags as tag_ops  # noqa: E402
-
-
 def status_transitions(spark, source_dir):
     _ready(spark)
     return history.status_transitions(snapshots(spark, source_dir))
@@ -398,9 +395,6 @@ def approx_year_quantiles(spark, source_dir):
 
 # --- recorded API responses -------------------------------------------------------------------
 
-from shelfwise.sources import api_replay  # noqa: E402
-
-
 def responses(spark, source_dir):
     return spread(spark, table(spark, source_dir, "api_responses"))
 

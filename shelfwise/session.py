@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Keeps the state of streams on disk, so that it may outgrow an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -67,6 +71,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_STEPS: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def staged(df, label: str):
     """``df`` written once as Parquet in the shared folder and read back.
 
@@ -74,5 +81,26 @@ def staged(df, label: str):
     size, so that it broadcasts small tables and sorts large ones.
     """
     path = new_run_dir(df.sparkSession, label)
+    if (steps := _STEPS.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged_result(job: Callable, label: str):
+    """The DataFrame that ``job()`` returns, staged; then removes the tables that the job staged on its way.
+
+    Nothing else may read those tables later. If the job fails, they stay for a look at what went wrong.
+    """
+    steps: list[str] = []
+    outer = _STEPS.set(steps)
+    try:
+        result = job()
+    finally:
+        _STEPS.reset(outer)
+    result = staged(result, label)
+    context = result.sparkSession.sparkContext
+    for step in steps:
+        path = context._jvm.org.apache.hadoop.fs.Path(step)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return result

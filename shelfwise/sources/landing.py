@@ -97,7 +97,7 @@ def read_landed_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 def partition_status(files: DataFrame, dates: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per requested load date: batch files, non-empty ones, bytes, readiness, last landing time.
 
-    ``files`` is a listing ``path, size_bytes, modified_at``; ``dates`` one ``load_date`` per row.
+    ``files`` is a listing ``path, size_bytes, modified_at``, as from ``landing_files.list_files``; ``dates`` one ``load_date`` per row.
     """
     cand = files.where(is_candidate(F.col("path"), prefix)).withColumn("load_date", folder_date(F.col("path"), prefix))
     per = cand.groupBy("load_date").agg(
@@ -111,19 +111,6 @@ def partition_status(files: DataFrame, dates: DataFrame, prefix: str = DEFAULT_P
         (F.coalesce("nonempty_files", F.lit(0)) > 0).alias("ready"), "last_modified")
 
 
-def list_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """A listing ``path, size_bytes, modified_at`` of the files under ``root`` (paths relative).
-
-    Reads only file metadata (the ``binaryFile`` source's content column is never selected).
-    Empty files are not reported by that source, and names starting with ``_`` or a dot are
-    hidden by Spark's file listing.
-    """
-    root = root.rstrip("/")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return listed.select(F.regexp_extract("path", "^.*?" + root.split("://")[-1] + "/(.*)$", 1).alias("path"),
-                         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
-
-
 def batch_inventory(files: DataFrame, prefix: str = DEFAULT_PREFIX, dataset: str = DEFAULT_DATASET) -> DataFrame:
     cand = stamp_paths(files, prefix, dataset).where(F.col("candidate") & F.col("batch_time").isNotNull())
     rerun = F.datediff(F.to_date("batch_time"), F.col("load_date")) >= 2

@@ -107,7 +107,7 @@ def load_arrivals(lines: DataFrame, batch_id: int, tables: CatalogTables, merged
 
 
 def _summaries(stream: DataFrame, out: str, checkpoint: str, summarize: Callable[[DataFrame], DataFrame],
-               alert: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+               alert: Callable[[DataFrame, DataFrame], DataFrame] | None = None, mode: str = "append") -> DataFrame:
     """Write ``summarize`` of every micro-batch to ``out``; returns the summaries of all batches.
 
     ``alert(earlier, new)`` picks what to report at once; its rows go to ``<out>-alerts``.
@@ -122,7 +122,7 @@ def _summaries(stream: DataFrame, out: str, checkpoint: str, summarize: Callable
             alert(parts.where(F.col("batch") < batch_id), parts.where(F.col("batch") == batch_id)).drop("batch").write.mode(
                 "overwrite").parquet(f"{out}-alerts/batch={batch_id}")
 
-    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
+    stream.writeStream.foreachBatch(write).outputMode(mode).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start().awaitTermination()
     return spark.read.parquet(out).drop("batch")
 
@@ -139,11 +139,15 @@ def status_counts(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 
 def first_arrivals(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Each record id's first record in order of arrival, path and line; new ids are also alerts."""
-    parts = _summaries(
-        lines, out, checkpoint, lambda batch: normalize.extract_fields(_accepted(batch)).groupBy("record_id").agg(
-            F.min(F.struct("modified_at", "path", "line_no", "load_date")).alias("first")),
-        lambda earlier, new: new.join(earlier, "record_id", "left_anti"))
+    """Each record id's first record in order of arrival, path and line.
+
+    The stream keeps every id's first record as state, across restarts too, so no micro-batch reads what
+    earlier ones wrote. A micro-batch writes only ids whose first record came with it.
+    """
+    # ``seen`` is the same for all rows of a micro-batch, and when it is replayed.
+    seen = normalize.extract_fields(_accepted(lines)).withColumn("seen", F.current_timestamp()).groupBy("record_id").agg(
+        F.min(F.struct("modified_at", "path", "line_no", "load_date", "seen")).alias("first"), F.max("seen").alias("updated"))
+    parts = _summaries(seen, out, checkpoint, lambda batch: batch.where("first.seen = updated").drop("updated"), mode="update")
     return parts.groupBy("record_id").agg(F.min("first").alias("first")).select(
         "record_id", F.col("first.path").alias("first_path"), F.col("first.line_no").alias("first_line_no"),
         F.col("first.load_date").alias("first_load_date"), F.col("first.modified_at").alias("first_arrival"))

@@ -30,8 +30,7 @@ class Catalog:
     def __init__(self, spark, source):
         self.records = jobs.normalized(spark, source, keep=("tag_list",)).collect()
         self.snap = {}
-        order = lambda r: _low(r.batch_time, r.updated_at, r.path, r.line_no)
-        for r in sorted(self.records, key=order):
+        for r in sorted(self.records, key=lambda r: _low(r.batch_time, r.updated_at, r.path, r.line_no)):
             self.snap[r.load_date, r.record_id] = r
         self.days = sorted({d for d, _ in self.snap})
         self.by_id = defaultdict(list)
@@ -194,7 +193,9 @@ def catalog(spark, source):
 
 
 def _rows(rows):
-    plain = lambda v: round(v, 3) if isinstance(v, float) else v
+    def plain(v):
+        return round(v, 3) if isinstance(v, float) else v
+
     return sorted((tuple(map(plain, r)) for r in rows), key=lambda r: tuple((v is not None, str(v)) for v in r))
 
 

@@ -1,5 +1,6 @@
 """Streams against batch results: cutting the input into micro-batches must not change anything."""
 
+import datetime as dt
 import json
 import os
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfwise import session
 from shelfwise.operators import marts, parse
 from shelfwise.plans import jobs, stream_jobs
 from shelfwise.plans.tables import CatalogTables
@@ -44,6 +46,26 @@ def test_new_ids(spark, source):
         want.select("record_id", "path", "line_no", "load_date", "modified_at"))
 
 
+def test_new_ids_keep_their_first_record_after_a_restart(spark, tmp_path):
+    # Invented records: ids 3 to 5 come again after the restart, 6 and 7 are new then.
+    def land(hour, ids):
+        rows = [(f"raw/catalog/load_date=2024-03-01/catalog_20240301T0{hour}0000Z_1.jsonl", dt.datetime(2024, 3, 1, hour), n + 1, json.dumps({"id": i}))
+                for n, i in enumerate(ids)]
+        spark.createDataFrame(rows, "path string, modified_at timestamp, line_no int, line string").write.mode("append").parquet(f"{tmp_path}/in")
+
+    def run():
+        found = ls.first_arrivals(ls.arrivals(spark, f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        return {r.record_id: (r.first_arrival.hour, r.first_line_no) for r in found.collect()}
+
+    session.configure(spark)
+    land(1, ["1", "2", "3", "4", "5", "1"])
+    first = {"1": (1, 1), "2": (1, 2), "3": (1, 3), "4": (1, 4), "5": (1, 5)}
+    assert run() == first
+    land(2, ["3", "7", "4", "5", "6", "7"])
+    assert run() == first | {"7": (2, 2), "6": (2, 5)}
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 7  # ids seen before are not written again
+
+
 def test_new_fields(spark, source):
     rows = _timed(spark, source, parse.accepted(jobs.table(spark, source, "raw_lines"))).select(
         "modified_at", "path", "line_no", "record").collect()
