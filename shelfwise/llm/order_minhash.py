@@ -51,7 +51,9 @@ def _numbered(h: Column, n_words: Column) -> Column:
             F.when(place < n_words, F.lit(0).cast("long")).otherwise(F.lit(-1 << 63)))
 
     def from_sorted(s: Column) -> Column:
-        value = lambda x: F.get(h, _place(x))
+        def value(x):
+            return F.get(h, _place(x))
+
         firsts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (value(F.get(s, i)) != value(F.get(s, i - 1))))
         return let(firsts, lambda f: F.flatten(F.transform(f, lambda a, j: F.transform(
             F.sequence(a, F.coalesce(F.get(f, j + 1), F.size(s)) - 1),
@@ -63,7 +65,8 @@ def _numbered(h: Column, n_words: Column) -> Column:
 
 def _signature(v: Column) -> Column:
     """One number per bin in use: the bin, then a hash of its smallest runs in text order."""
-    bin_of = lambda x: F.shiftrightunsigned(x, 64 - BIN_BITS)
+    def bin_of(x):
+        return F.shiftrightunsigned(x, 64 - BIN_BITS)
 
     def from_least(c: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.size(c) - 1), lambda i: (i == 0) | (bin_of(F.get(c, i)) != bin_of(F.get(c, i - 1))))

@@ -112,7 +112,9 @@ def test_positional_popcount(n):
 # --- repeated lines
 
 def _kept(rows, i, text):
-    key = lambda line: _fold(line.strip(" \t\n\x0b\x0c\r"))
+    def key(line):
+        return _fold(line.strip(" \t\n\x0b\x0c\r"))
+
     def goes(line):
         holders = {j for j, t in rows if key(line) in map(key, (t or "").split("\n"))}
         most = max((j for j in holders if j is not None), default=None)

@@ -14,7 +14,10 @@ RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken
 
 def _texts():
     rng = random.Random(3)
-    prose = lambda n: " ".join(rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(n))
+
+    def prose(n):
+        return " ".join(rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(n))
+
     shared = prose(60)
     return [None, "", " \t\n", "one", "two words", prose(400), prose(90) + "\n" + shared, shared + " " + prose(90),
             prose(30) + " é日😀 " + shared, "line a\nline a\nline a\n" * 9, "x" * 5000, shared, shared, "y y " * 300, prose(5000)]
