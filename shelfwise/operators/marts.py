@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.snapshot import KEEP_ORDER
+
 SUMMARY_SCHEMA = "load_date date, year int, status string, record_count bigint"
 DAILY_COUNTS_SCHEMA = "load_date date, status string, record_count bigint"
 AVG_YEAR_SCHEMA = "load_date date, status string, avg_year decimal(10,2)"
@@ -69,6 +71,29 @@ def all_marts_long(ods_day: DataFrame) -> DataFrame:
     return summary.unionByName(daily).unionByName(avg)
 
 
+def status_revisions(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Every change of a day's status counts as further files landed for it.
+
+    ``records`` are normalized records, ``files`` has ``path, modified_at``. An id moves from one status
+    to another when a file brings a later copy of it, so the counts follow from the sum of those moves.
+    A hot id is reduced to one row per moment before anything is sorted.
+    """
+    landed = records.join(files.select("path", "modified_at"), "path")
+    copies = landed.groupBy("load_date", "record_id", "modified_at").agg(
+        F.max(F.struct(*KEEP_ORDER, "status")).alias("copy"))
+    by_id = Window.partitionBy("load_date", "record_id").orderBy("modified_at")
+    kept = copies.withColumn("kept", F.max("copy").over(by_id)).select(
+        "load_date", "modified_at", F.col("kept.status").alias("status"), F.lag("kept").over(by_id).alias("before"))
+    moves = kept.where(F.col("before").isNull() | ~F.col("status").eqNullSafe(F.col("before.status"))).select(
+        "load_date", F.col("modified_at").alias("revised_at"), F.inline(F.array(
+            F.struct(F.col("status"), F.lit(1).alias("change")),
+            F.struct(F.col("before.status").alias("status"), F.when(F.col("before").isNotNull(), -1).otherwise(0).alias("change")))))
+    changes = moves.groupBy("load_date", "status", "revised_at").agg(F.sum("change").alias("change")).where("change != 0")
+    count = F.sum("change").over(Window.partitionBy("load_date", "status").orderBy("revised_at"))
+    return changes.withColumn("record_count", count).select(
+        "load_date", "status", "revised_at", "record_count", (F.col("record_count") - F.col("change")).alias("previous_count"))
+
+
 def status_share(ods: DataFrame) -> DataFrame:
     per = ods.groupBy("load_date", "status").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("load_date"))

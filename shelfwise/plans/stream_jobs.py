@@ -14,6 +14,7 @@ from shelfwise.operators import marts
 from shelfwise.plans.jobs import table
 from shelfwise.plans.tables import CatalogTables
 from shelfwise.streaming import landing_stream as ls
+from shelfwise.streaming.chapter_releases import chapter_releases
 
 PARTS = 12
 
@@ -76,3 +77,7 @@ def stream_reject_monitor(spark: SparkSession, source_dir: str, max_files: int |
 
 def stream_late_file_detection(spark: SparkSession, source_dir: str, max_files: int | None = 6) -> DataFrame:
     return _run(ls.late_files, spark, source_dir, max_files, with_lines=False)
+
+
+def stream_chapter_releases(spark: SparkSession, source_dir: str, max_files: int | None = 6) -> DataFrame:
+    return _run(chapter_releases, spark, source_dir, max_files)

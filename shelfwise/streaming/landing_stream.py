@@ -22,9 +22,19 @@ from shelfwise.sources import landing
 
 
 def land_in_order(rows: DataFrame, folder: str, parts: int) -> None:
-    """Write rows with ``modified_at`` and ``path`` as about ``parts`` Parquet files, by arrival."""
+    """Write rows with ``modified_at`` and ``path`` as about ``parts`` Parquet files, by arrival.
+
+    Tasks finish in any order, so the files then get rising modification times: a stream takes them by those.
+    """
     order = [c for c in ("modified_at", "path", "line_no") if c in rows.columns]
     rows.repartitionByRange(parts, *order).write.parquet(folder)
+    context = rows.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    files = sorted((f for f in store.listStatus(path) if f.getPath().getName().startswith("part-")), key=lambda f: f.getPath().getName())
+    latest = max((f.getModificationTime() for f in files), default=0)
+    for back, file in enumerate(reversed(files)):
+        store.setTimes(file.getPath(), latest - 1000 * back, -1)
 
 
 def arrivals(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
