@@ -1,54 +1,34 @@
 """Announce each new chapter of a title once, as soon as a landed file shows it.
 
-The stream keeps the highest chapter of every title as keyed state. Announcements go to a Parquet sink,
-whose log and the state's checkpoint move on together: after a restart none is lost or repeated. Files
-must arrive in the order of their modification times, which is how a file stream takes them.
+Every micro-batch compares its chapters with the highest one of each title so far and writes its own
+announcements under its batch number. The highest chapters after the last two micro-batches are kept
+next to the checkpoint, so a micro-batch that runs again after a stop starts from the same ones: none is
+lost or repeated. Files must arrive in the order of their modification times, which is how a file stream
+takes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.operators import normalize, parse
 from shelfwise.operators.history import numeric_chapter
 
-ORDER = ["modified_at", "path", "line_no"]
-SHOWN = "record_id string, chapter decimal(20,3), load_date date, modified_at timestamp, path string, line_no int"
 RELEASES = ("record_id string, chapter decimal(20,3), previous_chapter decimal(20,3), load_date date, arrived_at timestamp,"
             " path string, line_no int")
+HIGHEST = "record_id string, chapter decimal(20,3)"
 # Up to 17 digits before the point and 3 after it, not counting zeros at either end.
 EXACT = r"(?U)^\s*0*[0-9]{1,17}(\.[0-9]{1,3}0*)?\s*$"
 
 
-def _first_shown(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(ORDER).drop_duplicates(["record_id", "chapter"])
-
-
-def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Only a chapter's first row can announce it, so a title with very many rows sends few to its state."""
-    for batch in batches:
-        yield _first_shown(batch)
-
-
-def _new_chapters(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = None
-    for batch in batches:
-        rows = _first_shown(batch if rows is None else pd.concat([rows, batch]))
-    highest = Decimal(state.get[0]) if state.exists else None
-    found = []
-    for row in rows.itertuples(index=False):
-        if highest is not None and row.chapter > highest:
-            found.append((key[0], row.chapter, highest, row.load_date, row.modified_at, row.path, row.line_no))
-        highest = row.chapter if highest is None else max(highest, row.chapter)
-    state.update((str(highest),))
-    if found:
-        yield pd.DataFrame(found, columns=["record_id", "chapter", "previous_chapter", "load_date", "arrived_at", "path", "line_no"])
+def _risen(chapters: DataFrame, highest: DataFrame) -> DataFrame:
+    """Rows higher than all before them for their title: its ``highest`` one so far, then those of ``chapters`` by arrival."""
+    # Only a chapter's first row can announce it, so a title with very many rows sends few to its window.
+    shown = chapters.groupBy("record_id", "chapter").agg(F.min(F.struct("modified_at", "path", "line_no", "load_date")).alias("first"))
+    earlier = Window.partitionBy("record_id").orderBy("first", "chapter").rowsBetween(Window.unboundedPreceding, -1)
+    rows = shown.unionByName(highest, allowMissingColumns=True).withColumn("previous_chapter", F.max("chapter").over(earlier))
+    return rows.where("chapter > previous_chapter or (chapter is not null and previous_chapter is null)")
 
 
 def chapter_releases(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -57,11 +37,21 @@ def chapter_releases(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
     A title's first record only sets the start. Chapters that are no plain number, or that
     ``decimal(20,3)`` can't hold exactly, are left out.
     """
-    accepted = parse.classify(lines, carry=("modified_at",)).where(F.col("status") == parse.OK)
-    chapters = normalize.extract_fields(accepted).where(F.col("last_chapter").rlike(EXACT)).select(
-        "record_id", numeric_chapter().alias("chapter"), "load_date", *ORDER).where("chapter is not null")
-    found = chapters.mapInPandas(_combined, SHOWN).groupBy("record_id").applyInPandasWithState(
-        _new_chapters, RELEASES, "highest string", "append", GroupStateTimeout.NoTimeout)
-    found.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).trigger(
+    spark = lines.sparkSession
+    # Not filtered here: a filter would be pushed below the extraction and repeat it.
+    chapters = normalize.extract_fields(parse.accepted(lines, carry=("modified_at",))).select(
+        "record_id", F.when(F.col("last_chapter").rlike(EXACT), numeric_chapter()).cast("decimal(20,3)").alias("chapter"),
+        "load_date", "modified_at", "path", "line_no")
+    spark.createDataFrame([], RELEASES).write.mode("overwrite").parquet(f"{out}/batch=-1")
+
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        before, after = (f"{checkpoint}-highest/{n % 2}" for n in (batch_id - 1, batch_id))
+        known = spark.read.parquet(before) if batch_id else spark.createDataFrame([], HIGHEST)
+        _risen(batch, known.groupBy("record_id").agg(F.max("chapter").alias("chapter"))).write.mode("overwrite").parquet(after)
+        spark.read.parquet(after).where("first is not null and previous_chapter is not null").select(
+            "record_id", "chapter", "previous_chapter", "first.load_date", F.col("first.modified_at").alias("arrived_at"),
+            "first.path", "first.line_no").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    chapters.writeStream.foreachBatch(announce).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start().awaitTermination()
-    return lines.sparkSession.read.schema(RELEASES).parquet(out)
+    return spark.read.schema(RELEASES).parquet(out).drop("batch")
