@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import canonical_status
 from shelfwise.operators.history import numeric_chapter
+from shelfwise.session import staged
 
 STATUS_LABELS = ("ongoing", "completed", "hiatus", "cancelled")
 
@@ -52,7 +53,11 @@ def train_status_classifier(labeled: DataFrame, seed: int = 7) -> PipelineModel:
 
 
 def status_classifier(snap: DataFrame, model_path: str | None = None) -> tuple[DataFrame, PipelineModel]:
-    """Train on the latest date's labeled rows outside the held-out split; predict the held-out ones."""
+    """Train on the latest date's labeled rows outside the held-out split; predict the held-out ones.
+
+    The rows are written once, since training reads them many times.
+    """
+    snap = staged(snap.select("load_date", "record_id", "status", "title", "last_chapter", "year", "updated_at", "tag_list"), "status-rows")
     last = snap.agg(F.max("load_date").alias("_last"))
     latest = snap.join(F.broadcast(last), F.col("load_date") == F.col("_last")).drop("_last")
     feats = status_features(latest).withColumn("label_status", canonical_status(F.col("status")))
