@@ -16,6 +16,7 @@ from shelfwise.plans.tables import CatalogTables
 from shelfwise.streaming import landing_stream as ls
 from shelfwise.streaming.chapter_releases import chapter_releases
 
+# Each micro-batch has a fixed cost, so larger tables get larger files and not more of them.
 PARTS = 12
 
 
@@ -29,7 +30,7 @@ def _landed(spark: SparkSession, source_dir: str, with_lines: bool = True) -> st
     if with_lines:
         rows = table(spark, source_dir, "raw_lines").join(rows, "path").select("path", "modified_at", "line_no", "line")
     folder = sw.new_run_dir(spark, "arrivals")
-    ls.land_in_order(rows, folder, max(PARTS, int(spark.conf.get("spark.sql.shuffle.partitions"))) if with_lines else PARTS)
+    ls.land_in_order(rows, folder, PARTS)
     return folder
 
 

@@ -118,3 +118,13 @@ def test_jsonl_files_and_an_interrupted_replacement(spark, scratch):
     tables.replace_date("ods", tables.read("ods").limit(0), day)
     ls.load_arrivals(None, 1, tables, f"{scratch}/checkpoint-merged")
     assert _rows(tables.read("ods")) == rows
+
+
+def test_more_shuffle_partitions_make_no_more_files(spark, source):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        folder = stream_jobs._landed(spark, source)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(spark.read.parquet(folder).inputFiles()) <= stream_jobs.PARTS
