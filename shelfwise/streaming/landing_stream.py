@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +22,17 @@ from shelfwise.plans.tables import CatalogTables, table_columns
 from shelfwise.sources import landing
 
 
+ROW_GROUP_BYTES = 8 << 20
+
+
 def land_in_order(rows: DataFrame, folder: str, parts: int) -> None:
     """Write rows with ``modified_at`` and ``path`` as about ``parts`` Parquet files, by arrival.
 
     Tasks finish in any order, so the files then get rising modification times: a stream takes them by those.
+    Row groups are small, so that all cores can share the few files of a micro-batch.
     """
     order = [c for c in ("modified_at", "path", "line_no") if c in rows.columns]
-    rows.repartitionByRange(parts, *order).write.parquet(folder)
+    rows.repartitionByRange(parts, *order).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     context = rows.sparkSession.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(folder)
     store = path.getFileSystem(context._jsc.hadoopConfiguration())
@@ -63,6 +68,10 @@ def _below_root(path):
     return F.regexp_extract(path, "(" + landing.DEFAULT_PREFIX + ".*)$", 1)
 
 
+class _Stopped(Exception):
+    """Ends a query that has done the micro-batches asked for."""
+
+
 def incremental_ingest(stream: DataFrame, tables: CatalogTables, checkpoint: str, stop_after_batches: int | None = None) -> None:
     """Load the ODS and refresh marts as lines arrive; runs until what is present is done.
 
@@ -74,16 +83,17 @@ def incremental_ingest(stream: DataFrame, tables: CatalogTables, checkpoint: str
     done = {"batches": 0}
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if done["batches"] == stop_after_batches:
+            raise _Stopped  # left uncommitted, so a restart takes it up
         load_arrivals(batch, batch_id, tables, f"{checkpoint}-merged")
         done["batches"] += 1
 
     query = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    if stop_after_batches is None:
+    try:
         query.awaitTermination()
-    else:
-        while query.isActive and done["batches"] < stop_after_batches:
-            query.awaitTermination(0.2)
-        query.stop()
+    except StreamingQueryException:
+        if done["batches"] != stop_after_batches:
+            raise
 
 
 def load_arrivals(lines: DataFrame, batch_id: int, tables: CatalogTables, merged: str) -> None:
