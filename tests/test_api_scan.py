@@ -109,6 +109,11 @@ def test_landed_files_hold_exact_bytes(spark, scratch):
     assert listed == {f"20240302_{name}.jsonl": len(text.encode()) for name, text in want.items()}
 
 
+def test_landed_lines_keep_their_numbers(spark, scratch):
+    landed = _land(spark, scratch, {1: (5, ["1", "2", "3"])}, records_per_file=2)
+    assert sorted((r.path[-7:], r.line_no, r.line) for r in landed.collect()) == [("0.jsonl", 1, "1"), ("0.jsonl", 2, "2"), ("1.jsonl", 1, "3")]
+
+
 def test_taken_name_stops_the_landing_before_it_writes(spark, scratch):
     _land(spark, scratch, {1: (5, ["1"])})
     with pytest.raises(sinks.BatchExistsError):

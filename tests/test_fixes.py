@@ -87,3 +87,14 @@ def test_tables_can_be_rewritten_from_themselves(spark, scratch):
     tables.replace_dates("marts/daily_counts", stored.where("record_count = 1").withColumn("status", F.lit("done")), days[:2])
     assert sorted(tuple(r) for r in tables.read("marts/daily_counts").select("load_date", "status", "record_count").collect()) == [
         (days[1], "done", 1), (days[2], "ongoing", 2)]
+
+
+def test_update_times_in_every_form(spark):
+    want = {
+        "2024-03-01": "2024-03-01 00:00:00", "2024-03-01Z": "2024-03-01 00:00:00", "2024-03-01+09:00": "2024-02-29 15:00:00",
+        "2024-03-01 10:20": "2024-03-01 10:20:00", "2024-03-01T10:20-03:30": "2024-03-01 13:50:00",
+        "2024-03-01T10:20:30.1234567Z": "2024-03-01 10:20:30.123456", "2024-03-01T10:20:30.5+09:00": "2024-03-01 01:20:30.5",
+        "2023-02-29": None, "2024-03-01T24:00": None, "2024-03-01T10:20:60": None, "2024-03-01T10:20+24:00": None, "2024-03-01T1:20": None, "soon": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", parse_utc_timestamp(F.col("t")).cast("string").alias("at"))
+    assert {r["t"]: r["at"] for r in rows.collect()} == want
